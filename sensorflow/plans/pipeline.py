@@ -1,0 +1,94 @@
+"""The Bronze -> Silver -> Gold chain over one folder of platform tables.
+
+Each layer is a lazy DataFrame built from the one before, so Catalyst plans a
+whole query at once: columns a report does not need are pruned back to the
+feed scan, and nothing is materialised unless a job writes a layer.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorflow.operators import bronze as B
+from sensorflow.operators import gold as G
+from sensorflow.operators import silver as S
+from sensorflow.session import pin_utc
+from sensorflow.sources.tables import Tables
+
+
+def allowed_event_types(tenants: DataFrame) -> list[str]:
+    """Every event type any tenant allows (from the small tenant config table)."""
+    rows = tenants.select(F.explode("allowed_event_types").alias("t")).distinct().collect()
+    return sorted(r.t for r in rows if r.t is not None)
+
+
+def enabled_tenants(tenants: DataFrame, flag: str) -> DataFrame:
+    """Tenant ids whose ``curated_enabled`` or ``metrics_enabled`` flag is true."""
+    return tenants.where(F.col(flag)).select("tenant_id")
+
+
+class Pipeline:
+    """Layer DataFrames for one folder of input tables."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, feed: DataFrame | None = None,
+                 rules: S.RuleSet | None = None):
+        pin_utc(spark)
+        self.spark = spark
+        self.tables = Tables(spark, data_dir)
+        self._feed = feed
+        self._rules = rules
+        self._cache: dict[str, DataFrame] = {}
+
+    @property
+    def feed(self) -> DataFrame:
+        return self._feed if self._feed is not None else self.tables.telemetry_messages
+
+    @property
+    def tenants(self) -> DataFrame:
+        return self.tables.tenant_configs
+
+    @property
+    def registry(self) -> DataFrame:
+        return self.tables.device_registry
+
+    @property
+    def rules(self) -> S.RuleSet:
+        """All checks of every allowed type, loaded before any data is read."""
+        if self._rules is None:
+            self._rules = S.RuleSet.from_table(self.tables.validation_rules,
+                                               allowed_event_types(self.tenants))
+        return self._rules
+
+    def _memo(self, name, build):
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
+
+    def classified(self) -> DataFrame:
+        return self._memo("classified", lambda: B.classify(self.feed, self.tenants, self.registry))
+
+    def bronze(self) -> DataFrame:
+        return self._memo("bronze", lambda: B.accepted(self.classified()))
+
+    def bronze_dead_letters(self) -> DataFrame:
+        return self._memo("bronze_dlq", lambda: B.dead_letters(self.classified()))
+
+    def validated(self) -> DataFrame:
+        return self._memo("validated", lambda: S.validate(self.bronze(), self.rules))
+
+    def silver(self) -> DataFrame:
+        return self._memo("silver", lambda: S.clean(self.validated()))
+
+    def silver_dead_letters(self) -> DataFrame:
+        return self._memo("silver_dlq", lambda: S.quarantined(self.validated()))
+
+    def curated(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+        if start is None and end is None:
+            return self._memo("curated", lambda: G.curate(self.silver()))
+        return G.curate(self.silver(), start, end)
+
+    def metrics(self) -> DataFrame:
+        return self._memo("metrics", lambda: G.metrics(self.curated(), self.tables.tenant_grains))
