@@ -268,3 +268,23 @@ def select_event_types(df: DataFrame, allowed: list[str], only: str | None = Non
             raise ValueError(f"event type {only!r} is not allowed for any tenant")
         return df.where(F.col("event_type") == only)
     return df.where(F.col("event_type").isin(allowed))
+
+
+def enrich(df: DataFrame, derived: dict[str, dict[str, Column]]) -> DataFrame:
+    """Add caller-defined derived columns per event type; an empty map changes nothing.
+
+    ``derived`` maps an event type to {new column: expression}. A column is
+    null for rows of types that do not define it.
+    """
+    names: list[str] = []
+    for cols in derived.values():
+        names += [n for n in cols if n not in names]
+    out = df
+    for name in names:
+        expr = None
+        for et, cols in derived.items():
+            if name in cols:
+                branch = F.col("event_type") == et
+                expr = F.when(branch, cols[name]) if expr is None else expr.when(branch, cols[name])
+        out = out.withColumn(name, expr)
+    return out

@@ -141,3 +141,22 @@ def windowed_metrics(spark: SparkSession, data_dir: str,
     pipe = Pipeline(spark, data_dir)
     out = _in_tenant_window(pipe.metrics(), tenant_windows(pipe.tenants, today), "metrics_enabled")
     return out.select(*G.METRIC_COLUMNS[:12])
+
+
+def celsius_and_battery_columns() -> dict[str, dict[str, "F.Column"]]:
+    """Example per-type derived columns: Celsius for both versions, a low-battery flag for v2."""
+    celsius = (F.col("temperature_f") - F.lit(32)) * F.lit(5) / F.lit(9)
+    return {
+        "temp_humidity.v1": {"temperature_c": celsius},
+        "temp_humidity.v2": {"temperature_c": celsius,
+                             "battery_low": F.col("battery_pct") < F.lit(20)},
+    }
+
+
+def derived_column_enrichment(spark: SparkSession, data_dir: str,
+                              derived: dict | None = None) -> DataFrame:
+    """Silver rows with caller-defined derived columns added per event type."""
+    silver = Pipeline(spark, data_dir).silver()
+    out = S.enrich(silver, derived if derived is not None else celsius_and_battery_columns())
+    return out.select("msg_id", "event_type", "temperature_f", "temperature_c",
+                      F.col("battery_low").cast("boolean").alias("battery_low"))

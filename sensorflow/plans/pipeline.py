@@ -85,6 +85,20 @@ class Pipeline:
     def silver_dead_letters(self) -> DataFrame:
         return self._memo("silver_dlq", lambda: S.quarantined(self.validated()))
 
+    def outcomes(self) -> DataFrame:
+        """Every feed message with its layer outcome, in one pass over the feed.
+
+        ``outcome`` is ``bronze_reject``, ``silver_reject`` or ``clean``; the
+        Silver checks run on every message, and only count for accepted ones.
+        """
+        def build():
+            v = S.validate(self.classified(), self.rules)
+            outcome = (F.when(F.col("reason_code").isNotNull(), "bronze_reject")
+                       .when(F.size("violations") > 0, "silver_reject")
+                       .otherwise("clean"))
+            return v.withColumn("outcome", outcome)
+        return self._memo("outcomes", build)
+
     def curated(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         if start is None and end is None:
             return self._memo("curated", lambda: G.curate(self.silver()))
