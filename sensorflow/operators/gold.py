@@ -185,3 +185,19 @@ def scope_tenant(df: DataFrame, tenant_id: str, site_id: str | None = None) -> D
     if site_id is not None:
         out = out.where(F.col("site_id") == site_id)
     return out
+
+
+def curate_windows(silver: DataFrame, windows: DataFrame) -> DataFrame:
+    """Curated events for each tenant's own [window_start, window_end] of ingest dates.
+
+    ``windows`` has one row per tenant (tenant_id, window_start, window_end);
+    its size is the number of tenants, so it is broadcast. As in ``curate``,
+    history before a tenant's window contributes only its event keys.
+    """
+    w = F.broadcast(windows.select("tenant_id", "window_start", "window_end"))
+    tagged = silver.join(w, "tenant_id")
+    in_window = tagged.where(F.col("ingest_date").between(F.col("window_start"), F.col("window_end")))
+    earlier = tagged.where(F.col("ingest_date") < F.col("window_start")).select("tenant_id", "event_id")
+    chosen = in_window.drop("window_start", "window_end").join(earlier, ["tenant_id", "event_id"],
+                                                              "left_anti")
+    return first_deliveries(chosen.select(*silver.columns)).select(*CURATED_COLUMNS)
