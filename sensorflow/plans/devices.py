@@ -88,7 +88,7 @@ def device_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_outage_gaps(spark: SparkSession, data_dir: str, min_gap_minutes: float = 30) -> DataFrame:
     """Gaps longer than ``min_gap_minutes`` between a device's consecutive readings."""
-    cur = Pipeline(spark, data_dir).curated()
+    cur = Pipeline(spark, data_dir).materialized("curated")
     pairs = Q.consecutive_pairs(cur, DEVICE, "event_time_utc", "event_id", [])
     gap_min = (F.unix_micros("next_event_time_utc") - F.unix_micros("prev_event_time_utc")) / F.lit(60e6)
     return (pairs.withColumn("gap_minutes", gap_min)
@@ -106,7 +106,7 @@ def temperature_excursion_episodes(
     Gaps-and-islands: within a device, consecutive out-of-band readings share
     ``position - running count of out-of-band readings``.
     """
-    cur = (Pipeline(spark, data_dir).curated()
+    cur = (Pipeline(spark, data_dir).materialized("curated")
            .where(F.col("tenant_id").isin(list(tenants)) & F.col("temperature_f").isNotNull()))
     outside = ~F.col("temperature_f").between(F.lit(low), F.lit(high))
     pos = Q.running_positions(cur.select(*DEVICE, "event_time_utc", "event_id", "temperature_f"),
@@ -127,7 +127,7 @@ def temperature_excursion_episodes(
 
 def rolling_24h_temperature(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
     """Every curated reading with its device's trailing-window mean temperature and count."""
-    cur = Pipeline(spark, data_dir).curated()
+    cur = Pipeline(spark, data_dir).materialized("curated")
     out = Q.trailing_window(cur, DEVICE, "event_time_utc", hours * 3600, "temperature_f",
                             key=["event_id"])
     return out.select("tenant_id", "event_id", "device_id", "event_time_utc", "temperature_f",
@@ -137,7 +137,7 @@ def rolling_24h_temperature(spark: SparkSession, data_dir: str, hours: int = 24)
 
 def temperature_outliers(spark: SparkSession, data_dir: str, z_limit: float = 3.0) -> DataFrame:
     """Readings more than ``z_limit`` population standard deviations from their device-day mean."""
-    cur = (Pipeline(spark, data_dir).curated().where(F.col("temperature_f").isNotNull())
+    cur = (Pipeline(spark, data_dir).materialized("curated").where(F.col("temperature_f").isNotNull())
            .withColumn("_day", F.to_date("event_time_utc")))
     stats = cur.groupBy(*DEVICE, "_day").agg(F.avg("temperature_f").alias("day_mean"),
                                              F.stddev_pop("temperature_f").alias("day_sd"))

@@ -76,9 +76,10 @@ def silver_dead_letter_replay(spark: SparkSession, data_dir: str,
     """Quarantined Silver rows validated again after a rule fix, released if they now pass."""
     pipe = Pipeline(spark, data_dir)
     fixed = pipe.rules.replace(rule_name, max_value=max_value)
-    quarantined = pipe.silver_dead_letters().select("msg_id")
-    bronze = pipe.bronze().join(quarantined, "msg_id", "left_semi")
-    again = S.validate(bronze, fixed)
+    # The quarantined Bronze rows, straight from the validated batch (one pass).
+    bronze_cols = pipe.bronze().columns
+    quarantined = pipe.validated().where(F.size("violations") > 0).select(*bronze_cols)
+    again = S.validate(quarantined, fixed)
     return again.select(
         "msg_id", "tenant_id",
         F.when(F.size("violations") == 0, ACCEPTED).otherwise(REJECTED).alias("outcome"),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from sensorflow.operators import bronze as B
 from sensorflow.operators import gold as G
 from sensorflow.operators import silver as S
-from sensorflow.session import pin_utc
-from sensorflow.sources.tables import Tables
+from sensorflow.session import ensure_checkpoint_dir, pin_utc
+from sensorflow.sources.tables import Tables, spread
 
 
 def allowed_event_types(tenants: DataFrame) -> list[str]:
@@ -44,7 +44,9 @@ class Pipeline:
 
     @property
     def feed(self) -> DataFrame:
-        return self._feed if self._feed is not None else self.tables.telemetry_messages
+        if self._feed is not None:
+            return self._feed
+        return self._memo("feed", lambda: spread(self.tables.telemetry_messages))
 
     @property
     def tenants(self) -> DataFrame:
@@ -100,9 +102,36 @@ class Pipeline:
         return self._memo("outcomes", build)
 
     def curated(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+        """Curated events, optionally for first-delivery dates in [start, end].
+
+        Silver here is computed from the feed, so it is deduplicated once over
+        all dates and then filtered: a windowed plan would compute the whole
+        chain a second time for the earlier-history keys. (Over a stored
+        Silver layer, ``gold.curate`` with a window prunes partitions instead.)
+        """
+        full = self._memo("curated", lambda: G.curate(self.silver()))
         if start is None and end is None:
-            return self._memo("curated", lambda: G.curate(self.silver()))
-        return G.curate(self.silver(), start, end)
+            return full
+        out = full
+        if start is not None:
+            out = out.where(F.col("ingest_date") >= F.lit(start))
+        if end is not None:
+            out = out.where(F.col("ingest_date") <= F.lit(end))
+        return out
+
+    def materialized(self, name: str) -> DataFrame:
+        """A layer computed once and checkpointed to the shared checkpoint folder.
+
+        For queries that read one intermediate result several times (chunked
+        sequence analytics, reports joining two layers): the checkpoint cuts
+        the lineage, so the feed is parsed and validated once, and lost
+        executors re-read the files instead of recomputing the chain.
+        """
+        key = f"materialized:{name}"
+        if key not in self._cache:
+            ensure_checkpoint_dir(self.spark)
+            self._cache[key] = getattr(self, name)().checkpoint(eager=True)
+        return self._cache[key]
 
     def metrics(self) -> DataFrame:
         return self._memo("metrics", lambda: G.metrics(self.curated(), self.tables.tenant_grains))

@@ -42,10 +42,13 @@ def silver_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_summary(spark: SparkSession, data_dir: str,
                  run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Row counts and distinct key values of one Gold run's curated and metrics outputs."""
+    from sensorflow.operators import gold as G
     pipe = Pipeline(spark, data_dir)
-    curated = pipe.curated(run_date, run_date).select(
+    all_curated = pipe.materialized("curated")
+    day = all_curated.where(F.col("ingest_date") == F.lit(run_date))
+    curated = day.select(
         F.lit("curated").alias("table_name"), "tenant_id", "event_type", "source_id", "ingest_date")
-    metrics = (pipe.metrics().where(F.col("ingest_date") == F.lit(run_date))
+    metrics = (G.metrics(day, pipe.tables.tenant_grains)
                .select(F.lit("metrics").alias("table_name"), "tenant_id", "event_type",
                        "source_id", "ingest_date"))
     # collect_set is bounded here by the number of tenants, types, sources and dates.
@@ -69,15 +72,19 @@ def gold_summary(spark: SparkSession, data_dir: str,
 
 
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejects per layer, tenant, ingest day and reason; each failed Silver check counts once."""
-    pipe = Pipeline(spark, data_dir)
-    bronze = pipe.bronze_dead_letters().select(
-        F.lit("bronze").alias("layer"), "tenant_id", "ingest_date",
-        F.col("reason_code").alias("reason"))
-    silver = pipe.silver_dead_letters().select(
-        F.lit("silver").alias("layer"), "tenant_id", "ingest_date",
-        F.explode("violations").alias("reason"))
-    return (bronze.unionByName(silver)
+    """Rejects per layer, tenant, ingest day and reason; each failed Silver check counts once.
+
+    One pass over the per-message outcomes: a Bronze reject carries its reason
+    code, a Silver reject its list of failed checks.
+    """
+    out = Pipeline(spark, data_dir).outcomes()
+    bronze_reject = F.col("outcome") == "bronze_reject"
+    reasons = (F.when(bronze_reject, F.array("reason_code"))
+               .when(F.col("outcome") == "silver_reject", F.col("violations")))
+    layer = F.when(bronze_reject, F.lit("bronze")).otherwise(F.lit("silver"))
+    return (out.where(F.col("outcome") != "clean")
+            .select(layer.alias("layer"), "tenant_id", "ingest_date",
+                    F.explode(reasons).alias("reason"))
             .groupBy("layer", "tenant_id", "ingest_date", "reason")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -175,15 +182,21 @@ def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenant_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, bytes and rows kept per tenant and arrival day, for charge-back."""
-    pipe = Pipeline(spark, data_dir)
-    out = pipe.outcomes()
+    """Messages, bytes and rows kept per tenant and arrival day, for charge-back.
+
+    The per-message outcomes are computed once (checkpointed); usage counts
+    and the curated events both read them.
+    """
+    from sensorflow.operators import gold as G
+    from sensorflow.operators import silver as S
+    out = Pipeline(spark, data_dir).materialized("outcomes")
     usage = out.groupBy("tenant_id", F.col("ingest_date").alias("usage_date")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("body_bytes"),
         F.count_if(F.col("outcome") != "bronze_reject").alias("bronze_rows"),
         F.count_if(F.col("outcome") == "clean").alias("clean_rows"))
-    curated = (pipe.curated().groupBy("tenant_id", F.col("ingest_date").alias("usage_date"))
+    silver = out.where(F.col("outcome") == "clean").select(*S.SILVER_COLUMNS)
+    curated = (G.curate(silver).groupBy("tenant_id", F.col("ingest_date").alias("usage_date"))
                .agg(F.count(F.lit(1)).alias("curated_events")))
     return (usage.join(curated, ["tenant_id", "usage_date"], "left")
             .withColumn("curated_events", F.coalesce("curated_events", F.lit(0)))
@@ -277,7 +290,7 @@ def missing_hour_buckets(spark: SparkSession, data_dir: str,
     The hour grid is (tenant, type) pairs times hours in the range, so it is
     bounded by configuration and the range, not by data volume.
     """
-    cur = Pipeline(spark, data_dir).curated()
+    cur = Pipeline(spark, data_dir).materialized("curated")
     seen = (cur.select("tenant_id", "event_type",
                        F.date_trunc("hour", "event_time_utc").alias("hour_start"))
             .distinct())

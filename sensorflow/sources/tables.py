@@ -80,3 +80,17 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer splits than cores.
+
+    A large file written as one row group is read by one task, which would
+    leave every narrow step (JSON parsing, validation) on one core. At scale
+    the feed is many files and this is a no-op; otherwise a round-robin
+    repartition evens the rows out without any key skew.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
