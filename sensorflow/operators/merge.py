@@ -20,8 +20,13 @@ COMPARED_COLUMNS = [c for c in CURATED_COLUMNS if c not in CURATED_KEY]
 
 
 def one_per_key(df: DataFrame, key: list[str]) -> DataFrame:
-    """Collapse rows that repeat a key (stored copies are identical) to one row."""
-    return df.dropDuplicates(key)
+    """Collapse rows that repeat a key (stored copies are identical) to one row.
+
+    The smallest row wins, so the choice never depends on task order.
+    """
+    others = [c for c in df.columns if c not in key]
+    agg = df.groupBy(*key).agg(F.min(F.struct(*others)).alias("_row"))
+    return agg.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: list[str] = CURATED_KEY) -> DataFrame:

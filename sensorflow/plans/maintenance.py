@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from sensorflow.operators import gold as G
 from sensorflow.operators import merge as M
 from sensorflow.operators import silver as S
 from sensorflow.plans.pipeline import Pipeline
+from sensorflow.session import ensure_checkpoint_dir
+from sensorflow.sources import layers as LY
 
 ACCEPTED = "ACCEPTED"
 REJECTED = "REJECTED"
@@ -84,3 +87,71 @@ def silver_dead_letter_replay(spark: SparkSession, data_dir: str,
         "msg_id", "tenant_id",
         F.when(F.size("violations") == 0, ACCEPTED).otherwise(REJECTED).alias("outcome"),
         "violations")
+
+
+# ---- Writers: apply the results above to stored layers ---------------------------------
+
+CURATED_PARTS = ["tenant_id", "event_type", "ingest_date"]
+
+
+def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` so a job can overwrite partitions of a table it read from."""
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
+def upsert_curated_layer(spark: SparkSession, root: str, updates: DataFrame) -> None:
+    """Merge ``updates`` into the stored curated layer, rewriting only touched partitions.
+
+    Touched partitions are those the updates land in and those holding the
+    rows they replace. A semi-join on the partition columns lets Spark prune
+    the target scan to them.
+    """
+    updates = updates.select(*G.CURATED_COLUMNS)
+    if not LY.layer_exists(spark, root, "gold_curated"):
+        LY.write_layer(updates, root, "gold_curated")
+        return
+    target = LY.read_layer(spark, root, "gold_curated").select(*G.CURATED_COLUMNS)
+    keys = updates.select(*M.CURATED_KEY).distinct()
+    replaced_from = target.join(keys, M.CURATED_KEY, "left_semi").select(*CURATED_PARTS)
+    touched = updates.select(*CURATED_PARTS).unionByName(replaced_from).distinct()
+    kept = (target.join(touched, CURATED_PARTS, "left_semi")
+            .join(keys, M.CURATED_KEY, "left_anti"))
+    merged = _cut(spark, kept.unionByName(M.one_per_key(updates, M.CURATED_KEY)))
+    LY.write_layer(merged, root, "gold_curated")
+
+
+def backfill_layers(spark: SparkSession, data_dir: str, root: str,
+                    start_date: dt.date, end_date: dt.date) -> None:
+    """Recompute curated rows and metrics of [start_date, end_date] from the stored Silver layer.
+
+    Only the range's date partitions are rewritten; other dates' files are not touched.
+    """
+    pipe = Pipeline(spark, data_dir)
+    silver = LY.read_layer(spark, root, "silver").drop("batch_key")
+    curated = G.curate(silver, start_date, end_date)
+    on = F.broadcast(pipe.tenants.where(F.col("curated_enabled")).select("tenant_id"))
+    LY.write_layer(curated.join(on, "tenant_id", "left_semi"), root, "gold_curated")
+    met = F.broadcast(pipe.tenants.where(F.col("metrics_enabled")).select("tenant_id"))
+    metrics = G.metrics(curated.join(met, "tenant_id", "left_semi"), pipe.tables.tenant_grains)
+    LY.write_layer(metrics, root, "gold_metrics")
+
+
+def replay_dead_letters_into_bronze(spark: SparkSession, data_dir: str, root: str,
+                                    batch_key: str | None = None) -> DataFrame:
+    """Append stored rejects that now pass to Bronze, skipping events Bronze already holds.
+
+    Returns the rows appended. Each replay writes under its own batch key, so
+    an earlier replay's rows are never overwritten; running it again appends
+    nothing, since its events are then already in Bronze.
+    """
+    pipe = Pipeline(spark, data_dir)
+    feed = stored_rejects_as_feed(pipe.tables.dead_letters).drop("old_reason")
+    accepted = B.accepted(B.classify(feed, pipe.tenants, pipe.registry))
+    if LY.layer_exists(spark, root, "bronze"):
+        held = LY.read_layer(spark, root, "bronze").select("tenant_id", "event_id")
+        accepted = accepted.join(held, ["tenant_id", "event_id"], "left_anti")
+    new = _cut(spark, accepted)
+    if not new.isEmpty():
+        LY.write_layer(new, root, "bronze", batch_key or f"dlq-replay-{uuid.uuid4().hex[:8]}")
+    return new

@@ -186,3 +186,52 @@ def recoverable_rejects_by_device(spark: SparkSession, data_dir: str) -> DataFra
                         F.col("registered_at") > F.col("first_rejected_at"))
             .select("tenant_id", "device_id", "rejects", "first_rejected_at",
                     "registered_at", "registered_after_reject"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# queries above return, used by the tests as an independent check.
+
+CROSS_TENANT_DEVICE_IDS_SQL = """
+SELECT device_id,
+       COUNT(DISTINCT tenant_id) AS n_tenants,
+       list_sort(list(DISTINCT tenant_id)) AS tenants,
+       list_sort(list(DISTINCT event_type)) AS event_types
+FROM device_registry
+GROUP BY device_id
+HAVING COUNT(DISTINCT tenant_id) >= 2
+"""
+
+CONFIG_VALIDATION_SQL = """
+WITH allowed AS (
+    SELECT tenant_id, unnest(allowed_event_types) AS event_type FROM tenant_configs
+), grains AS (
+    SELECT DISTINCT tenant_id, event_type FROM tenant_grains
+), problems AS (
+    SELECT a.tenant_id, 'missing_grain' AS problem, a.event_type AS detail
+    FROM allowed a LEFT JOIN grains g USING (tenant_id, event_type) WHERE g.tenant_id IS NULL
+    UNION ALL
+    SELECT g.tenant_id, 'grain_for_disallowed_type', g.event_type
+    FROM grains g LEFT JOIN allowed a USING (tenant_id, event_type) WHERE a.tenant_id IS NULL
+    UNION ALL
+    SELECT a.tenant_id, 'type_without_rules', a.event_type
+    FROM allowed a WHERE a.event_type NOT IN (SELECT event_type FROM validation_rules)
+    UNION ALL
+    SELECT tenant_id, 'missing_site_default', NULL FROM tenant_configs WHERE site_id_default IS NULL
+    UNION ALL
+    SELECT tenant_id, 'missing_source_id', NULL FROM tenant_configs WHERE source_id IS NULL
+    UNION ALL
+    SELECT tenant_id, 'source_not_normalised', source_system FROM tenant_configs
+    WHERE source_system <> lower(trim(source_system))
+    UNION ALL
+    SELECT tenant_id, 'unknown_source', source_system FROM tenant_configs
+    WHERE lower(trim(source_system)) NOT IN ('eventhub', 'landing')
+    UNION ALL
+    SELECT tenant_id, 'no_registry_multi_type', NULL FROM tenant_configs
+    WHERE tenant_id NOT IN (SELECT tenant_id FROM device_registry) AND len(allowed_event_types) > 1
+    UNION ALL
+    SELECT tenant_id, 'bad_window', NULL FROM tenant_configs
+    WHERE (gold_mode = 'daily' AND (start_date IS NOT NULL OR end_date IS NOT NULL))
+       OR (gold_mode = 'range' AND (start_date IS NULL OR end_date IS NULL OR start_date > end_date))
+)
+SELECT DISTINCT tenant_id, problem, detail FROM problems
+"""

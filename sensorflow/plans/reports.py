@@ -301,3 +301,26 @@ def missing_hour_buckets(spark: SparkSession, data_dir: str,
     grid = pairs.select("tenant_id", "event_type",
                         F.explode(F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     return grid.join(seen, ["tenant_id", "event_type", "hour_start"], "left_anti")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# partition_load_report returns, used by the tests as an independent check.
+PARTITION_LOAD_REPORT_SQL = """
+WITH per_key AS (
+    SELECT partition_no, partition_key, COUNT(*) AS n, SUM(strlen(body)) AS bytes
+    FROM telemetry_messages WHERE partition_no IS NOT NULL
+    GROUP BY partition_no, partition_key
+), totals AS (
+    SELECT partition_no, SUM(n) AS messages, COALESCE(SUM(bytes), 0) AS body_bytes,
+           COUNT(partition_key) AS distinct_keys
+    FROM per_key GROUP BY partition_no
+), top AS (
+    SELECT partition_no, partition_key AS top_key, n AS top_n FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY partition_no ORDER BY n DESC, partition_key) AS r
+        FROM per_key WHERE partition_key IS NOT NULL) WHERE r = 1
+)
+SELECT t.partition_no, t.messages, t.body_bytes, t.distinct_keys, top.top_key,
+       COALESCE(top.top_n, 0) AS top_key_messages,
+       COALESCE(top.top_n, 0) / t.messages AS top_key_share
+FROM totals t LEFT JOIN top USING (partition_no)
+"""

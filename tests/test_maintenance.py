@@ -141,3 +141,42 @@ def test_partition_pruning_on_stored_layer(spark, sf_small):
                                                    & (F.col("ingest_date") >= dt.date(2026, 3, 10)))
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(tenant_id" in plan
+
+
+def test_upsert_layer_rewrites_only_touched_partitions(spark, sf_small):
+    import os
+    root = new_run_dir(spark, "test-upsert")
+    pipe = Pipeline(spark, sf_small)
+    target = pipe.tables.curated_readings
+    MT.upsert_curated_layer(spark, root, target)
+    base = LY.layer_path(root, "gold_curated").replace("file:", "")
+    before = {}
+    for d, _, files in os.walk(base):
+        for f in files:
+            if f.endswith(".parquet"):
+                before[os.path.join(d, f)] = os.path.getmtime(os.path.join(d, f))
+    updates = pipe.curated()
+    MT.upsert_curated_layer(spark, root, updates)
+    stored = LY.read_layer(spark, root, "gold_curated").select(*G.CURATED_COLUMNS)
+    want = M.upsert(target.select(*G.CURATED_COLUMNS), updates)
+    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+    touched = {(r.tenant_id, r.event_type, str(r.ingest_date)) for r in
+               updates.select("tenant_id", "event_type", "ingest_date").distinct().collect()}
+    for path, mtime in before.items():
+        parts = dict(p.split("=", 1) for p in path.split(os.sep) if "=" in p)
+        key = (parts["tenant_id"], parts["event_type"], parts["ingest_date"])
+        if key not in touched and os.path.exists(path):
+            assert os.path.getmtime(path) == mtime
+    MT.upsert_curated_layer(spark, root, updates)  # a second merge changes nothing
+    again = LY.read_layer(spark, root, "gold_curated").select(*G.CURATED_COLUMNS)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_dead_letter_replay_appends_once(spark, sf_small):
+    root = new_run_dir(spark, "test-dlq")
+    LY.write_layer(Pipeline(spark, sf_small).bronze(), root, "bronze", "b1")
+    first = MT.replay_dead_letters_into_bronze(spark, sf_small, root).count()
+    second = MT.replay_dead_letters_into_bronze(spark, sf_small, root).count()
+    assert second == 0
+    bronze = LY.read_layer(spark, root, "bronze")
+    assert bronze.count() == Pipeline(spark, sf_small).bronze().count() + first
