@@ -97,32 +97,73 @@ def device_outage_gaps(spark: SparkSession, data_dir: str, min_gap_minutes: floa
                     F.col("next_event_time_utc").alias("gap_end"), "gap_minutes"))
 
 
-def temperature_excursion_episodes(
-        spark: SparkSession, data_dir: str,
-        tenants: tuple[str, ...] = ("coldchain_north", "pharma_store_2"),
-        low: float = 35.6, high: float = 46.4) -> DataFrame:
-    """Maximal runs of consecutive readings outside the [low, high] band, per device.
+def excursion_episodes(curated: DataFrame, measure: str, low: float, high: float) -> DataFrame:
+    """Maximal runs of consecutive readings with ``measure`` outside [low, high], per device.
 
-    Gaps-and-islands: within a device, consecutive out-of-band readings share
+    Readings with a null measure are left out before ordering. Gaps and
+    islands: within a device, consecutive out-of-band readings share
     ``position - running count of out-of-band readings``.
     """
-    cur = (Pipeline(spark, data_dir).materialized("curated")
-           .where(F.col("tenant_id").isin(list(tenants)) & F.col("temperature_f").isNotNull()))
-    outside = ~F.col("temperature_f").between(F.lit(low), F.lit(high))
-    pos = Q.running_positions(cur.select(*DEVICE, "event_time_utc", "event_id", "temperature_f"),
+    cur = curated.where(F.col(measure).isNotNull())
+    outside = ~F.col(measure).between(F.lit(low), F.lit(high))
+    pos = Q.running_positions(cur.select(*DEVICE, "event_time_utc", "event_id", measure),
                               DEVICE, "event_time_utc", "event_id", outside)
-    runs = (pos.where(~F.col("temperature_f").between(F.lit(low), F.lit(high)))
+    runs = (pos.where(~F.col(measure).between(F.lit(low), F.lit(high)))
             .withColumn("_island", F.col("_pos") - F.col("_flag_cum")))
     agg = runs.groupBy(*DEVICE, "_island").agg(
         F.min(F.struct("event_time_utc", "event_id")).alias("_start"),
         F.max(F.struct("event_time_utc", "event_id")).alias("_end"),
         F.count(F.lit(1)).alias("readings"),
-        F.min("temperature_f").alias("min_temperature_f"),
-        F.max("temperature_f").alias("max_temperature_f"))
+        F.min(measure).alias(f"min_{measure}"),
+        F.max(measure).alias(f"max_{measure}"))
     return agg.select(*DEVICE, F.col("_start.event_id").alias("start_event_id"),
                       F.col("_start.event_time_utc").alias("start_time"),
                       F.col("_end.event_time_utc").alias("end_time"),
-                      "readings", "min_temperature_f", "max_temperature_f")
+                      "readings", f"min_{measure}", f"max_{measure}")
+
+
+def temperature_excursion_episodes(
+        spark: SparkSession, data_dir: str,
+        tenants: tuple[str, ...] = ("coldchain_north", "pharma_store_2"),
+        low: float = 35.6, high: float = 46.4) -> DataFrame:
+    """Cold-chain excursions: maximal runs of readings outside the [low, high] °F band."""
+    cur = Pipeline(spark, data_dir).materialized("curated").where(F.col("tenant_id").isin(list(tenants)))
+    return excursion_episodes(cur, "temperature_f", low, high)
+
+
+def humidity_excursion_episodes(spark: SparkSession, data_dir: str,
+                                low: float = 30.0, high: float = 60.0) -> DataFrame:
+    """Storage-climate excursions: maximal runs of readings outside a relative-humidity band.
+
+    Every tenant's devices are checked; archives, museums and seed banks keep
+    humidity within a band as strictly as cold chains keep temperature.
+    """
+    cur = Pipeline(spark, data_dir).materialized("curated")
+    return excursion_episodes(cur, "humidity_pct", low, high)
+
+
+def device_quarantine_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: accepted events, how many failed validation, and the most frequent failed check.
+
+    A device whose readings keep failing the same check usually has a faulty
+    sensor or firmware. One pass over the validated Bronze rows; the busiest
+    check is picked from per-(device, check) counts, ties to the smaller name.
+    """
+    v = Pipeline(spark, data_dir).validated()
+    per_device = v.groupBy("tenant_id", "device_id", "event_type").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.size("violations") > 0).alias("quarantined"))
+    per_check = (v.where(F.size("violations") > 0)
+                 .select("tenant_id", "device_id", "event_type", F.explode("violations").alias("check"))
+                 .groupBy("tenant_id", "device_id", "event_type", "check")
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    top = per_check.groupBy("tenant_id", "device_id", "event_type").agg(
+        F.min(F.struct((-F.col("_n")).alias("neg_n"), F.col("check").alias("check"))).alias("_top"))
+    return (per_device.join(top, ["tenant_id", "device_id", "event_type"], "left")
+            .select("tenant_id", "device_id", "event_type", "events", "quarantined",
+                    (F.col("quarantined") / F.col("events")).alias("quarantine_rate"),
+                    F.col("_top.check").alias("top_failed_check"),
+                    F.coalesce(-F.col("_top.neg_n"), F.lit(0)).alias("top_failed_check_events")))
 
 
 def rolling_24h_temperature(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:

@@ -232,3 +232,40 @@ def test_cross_tenant_device_ids(spark, world):
         per[r["device_id"]].add(r["tenant_id"])
     exp = {d: (len(ts), sorted(ts)) for d, ts in per.items() if len(ts) >= 2}
     assert got == exp
+
+
+def test_humidity_excursion_episodes(spark, world):
+    data_dir, *_, curated = world
+    got = sorted((r["tenant_id"], r["device_id"], r["start_event_id"], r["readings"])
+                 for r in _rows(D.humidity_excursion_episodes(spark, data_dir)))
+    exp = []
+    chosen = [r for r in curated if r["humidity_pct"] is not None]
+    for (t, d), rows in _ordered(chosen).items():
+        run = []
+        for r in rows + [None]:
+            if r is not None and not (30.0 <= r["humidity_pct"] <= 60.0):
+                run.append(r)
+            elif run:
+                exp.append((t, d, run[0]["event_id"], len(run)))
+                run = []
+    assert got == sorted(exp)
+
+
+def test_device_quarantine_rates(spark, world):
+    data_dir, _, bronze, _, _, quarantine, _ = world
+    got = {(r["tenant_id"], r["device_id"], r["event_type"]): r
+           for r in _rows(D.device_quarantine_rates(spark, data_dir))}
+    events = collections.Counter((r["tenant_id"], r["device_id"], r["event_type"]) for r in bronze)
+    bad = collections.Counter((r["tenant_id"], r["device_id"], r["event_type"]) for r in quarantine)
+    checks = collections.defaultdict(collections.Counter)
+    for r in quarantine:
+        for v in r["violations"]:
+            checks[(r["tenant_id"], r["device_id"], r["event_type"])][v] += 1
+    assert set(got) == set(events)
+    for k, n in events.items():
+        assert (got[k]["events"], got[k]["quarantined"]) == (n, bad[k])
+        if checks[k]:
+            top = min(checks[k].items(), key=lambda kv: (-kv[1], kv[0]))
+            assert (got[k]["top_failed_check"], got[k]["top_failed_check_events"]) == top
+        else:
+            assert got[k]["top_failed_check"] is None
