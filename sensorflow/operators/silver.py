@@ -111,11 +111,16 @@ class RuleSet:
         return sorted({r.field for r in self.for_type(event_type) if r.field})
 
 
-def payload_object(payload_text: Column) -> Column:
-    """The payload object of a Bronze row: the envelope's ``payload``, else the body."""
-    v = J.strict_object(payload_text)
-    inner = J.field(v, "payload")
-    return F.when(J.is_object(inner), inner).otherwise(v)
+def with_payload_object(df: DataFrame, text_col: str = "payload") -> DataFrame:
+    """Add ``_p``: the envelope's ``payload`` object when there is one, else the parsed body.
+
+    The text is parsed once per row; each step is evaluated once and reused.
+    """
+    keep = list(df.columns)
+    step = J.evaluate_once(df, keep, {"_v": J.strict_object(F.col(text_col))})
+    step = J.evaluate_once(step, keep + ["_v"], {"_env": J.field(F.col("_v"), "payload")})
+    return J.evaluate_once(step, keep, {
+        "_p": F.when(J.is_object(F.col("_env")), F.col("_env")).otherwise(F.col("_v"))})
 
 
 class Facts:
@@ -239,7 +244,7 @@ def validate(bronze: DataFrame, rules: RuleSet) -> DataFrame:
     fields = sorted({r.field for r in rules.rules if r.field} | set(MEASURE_FIELDS + TEXT_FIELDS))
     facts = Facts(fields)
     keep = list(bronze.columns)
-    step = J.evaluate_once(bronze, keep, {"_p": payload_object(F.col("payload"))})
+    step = with_payload_object(bronze)
     step = J.evaluate_once(step, keep + ["_p"],
                            {f"_v{i}": J.field(F.col("_p"), f) for i, f in enumerate(fields)})
     values = [f"_v{i}" for i in range(len(fields))]
