@@ -67,8 +67,7 @@ def tenant_dimension(tenants: DataFrame, registry: DataFrame) -> DataFrame:
     has_registry = (registry.select("tenant_id").distinct()
                     .withColumn("has_registry", F.lit(True)))
     return (tenants
-            .select("tenant_id", "site_id_default", "allowed_event_types",
-                    F.col("source_id").alias("config_source_id"))
+            .select("tenant_id", "site_id_default", "allowed_event_types")
             .join(has_registry, "tenant_id", "left")
             .withColumn("has_registry", F.coalesce("has_registry", F.lit(False))))
 

@@ -180,3 +180,26 @@ def test_dead_letter_replay_appends_once(spark, sf_small):
     assert second == 0
     bronze = LY.read_layer(spark, root, "bronze")
     assert bronze.count() == Pipeline(spark, sf_small).bronze().count() + first
+
+
+def test_one_platform_run_at_a_time(spark, sf_small):
+    import pytest
+    root = new_run_dir(spark, "test-lock")
+    with LY.RunLock(spark, root):
+        with pytest.raises(RuntimeError):
+            J.run_platform(spark, sf_small, root)
+    assert not LY.layer_exists(spark, root, "bronze")
+    with LY.RunLock(spark, root):
+        pass  # released by the run that took it
+
+
+def test_tenant_without_types_stops_before_writes(spark, sf_small):
+    import pytest
+    from pyspark.sql import functions as F
+    from sensorflow.plans.jobs import check_tenants_runnable
+    tenants = Pipeline(spark, sf_small).tenants
+    broken = tenants.withColumn("allowed_event_types",
+                                F.when(F.col("tenant_id") == "007", F.array().cast("array<string>"))
+                                .otherwise(F.col("allowed_event_types")))
+    with pytest.raises(ValueError):
+        check_tenants_runnable(broken)
