@@ -210,3 +210,43 @@ def test_lag_percentiles_within_rank_tolerance(spark, gold):
             tol = max(1, 0.01 * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == pytest.approx(r[col], abs=1e-6)]
             assert any(abs(k - target) <= tol for k in ranks), (r, col)
+
+
+def test_scheduled_run_metrics_follow_each_tenants_window(spark, gold):
+    from sensorflow.plans import jobs as J
+    data_dir, t, _, curated = gold
+    got = {tuple(r[c] if c != "event_time_bucket" else r[c].replace(tzinfo=None) for c in
+                 ("tenant_id", "event_type", "ingest_date", "site_id", "source_id", "grain",
+                  "event_time_bucket")): r["event_count"]
+           for r in _rows(J.scheduled_platform_run(spark, data_dir))}
+    cfgs = {c["tenant_id"]: c for c in t["tenant_configs"]}
+    want = {}
+    for k, v in _metrics(curated, _grain_lookup(t)).items():
+        cfg = cfgs.get(k[0])
+        if not cfg or not cfg["metrics_enabled"]:
+            continue
+        lo, hi = _window(cfg)
+        if lo is not None and hi is not None and lo <= k[2] <= hi:
+            want[k] = v["event_count"]
+    assert got == want
+
+
+def test_audit_counts_per_tenant_and_layer(spark, gold):
+    from sensorflow.plans import jobs as J
+    data_dir, t, silver, curated = gold
+    got = {(r["tenant_id"], r["layer"]): (r["input_rows"], r["output_rows"], r["dlq_rows"], r["status"])
+           for r in _rows(J.batch_audit_log(spark, data_dir))}
+    bronze, dlq, silver_rows, quarantine = BF.run(t["telemetry_messages"], t["tenant_configs"],
+                                                  t["device_registry"], t["validation_rules"])
+    def count(rows):
+        return collections.Counter(r["tenant_id"] for r in rows)
+    msgs = collections.Counter(m["tenant_id"] for m in t["telemetry_messages"])
+    b, d, s, q, c = count(bronze), count(dlq), count(silver_rows), count(quarantine), count(curated)
+    enabled = {x["tenant_id"] for x in t["tenant_configs"] if x["curated_enabled"]}
+    want = {}
+    for tenant in msgs:
+        want[(tenant, "bronze")] = (msgs[tenant], b[tenant], d[tenant], "SUCCESS")
+        want[(tenant, "silver")] = (b[tenant], s[tenant], q[tenant], "SUCCESS")
+        if tenant in enabled:
+            want[(tenant, "gold")] = (s[tenant], c[tenant], 0, "SUCCESS")
+    assert got == want
