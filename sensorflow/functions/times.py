@@ -16,7 +16,7 @@ def parse_utc(text: Column) -> Column:
     fractions) and impossible dates such as February 30 give null. The result
     does not depend on the session time zone.
     """
-    parts = [F.regexp_extract(text, _STRICT, i).cast("int") for i in range(1, 7)]
+    parts = [F.regexp_extract(text, _STRICT, i).try_cast("int") for i in range(1, 7)]
     y, mo, d, h, mi, s = parts
     valid = text.rlike(_STRICT) & (s < 60)
     return F.when(valid, F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))

@@ -111,7 +111,7 @@ def classify(feed: DataFrame, tenants: DataFrame, registry: DataFrame) -> DataFr
 
     single_type = F.when(
         ~F.col("has_registry") & (F.size("allowed_event_types") == 1),
-        F.col("allowed_event_types")[0])
+        F.try_element_at("allowed_event_types", F.lit(1)))
     event_type = F.coalesce(F.col("_declared_type"), F.col("registry_type"), single_type)
     allowed = F.coalesce(F.array_contains("allowed_event_types", event_type), F.lit(False))
 

@@ -183,7 +183,7 @@ def temperature_outliers(spark: SparkSession, data_dir: str, z_limit: float = 3.
     stats = cur.groupBy(*DEVICE, "_day").agg(F.avg("temperature_f").alias("day_mean"),
                                              F.stddev_pop("temperature_f").alias("day_sd"))
     joined = cur.join(stats, [*DEVICE, "_day"])
-    z = (F.col("temperature_f") - F.col("day_mean")) / F.col("day_sd")
+    z = F.try_divide(F.col("temperature_f") - F.col("day_mean"), F.col("day_sd"))
     return (joined.where(F.col("day_sd") > 0).withColumn("z", z)
             .where(F.abs(F.col("z")) > F.lit(z_limit))
             .select("tenant_id", "event_id", "device_id", "event_time_utc", "temperature_f",

@@ -35,3 +35,34 @@ def test_broker_records_projection(spark):
     assert (row.partition_no, row.offset_no, row.partition_key) == (3, 17, "dev-1")
     assert row.body == '{"device_id": "dev-1"}' and row.arrival_time == when
     assert list(FD.from_broker_records(records, "t1", None).columns) == FD.FEED_COLUMNS
+
+
+def test_landing_stream_into_bronze_and_silver(spark, sf_small):
+    """JSON-lines files streamed through Bronze and Silver with a checkpoint."""
+    import json
+    from sensorflow.plans.pipeline import Pipeline
+    from sensorflow.session import new_run_dir
+    from sensorflow.sources import layers as LY
+    from sensorflow.streaming.ingest import IngestContext, start_ingest
+
+    pipe = Pipeline(spark, sf_small)
+    tenant = "pharma_store_2"  # keeps a registry; sn-0000016 is registered to it
+    folder = tempfile.mkdtemp(prefix="landing-stream-")
+    good = {"device_id": "sn-0000016", "event_time_utc": "2026-03-02 10:00:00", "temperature_f": 40.0,
+            "humidity_pct": 50.0, "battery_pct": 90.0, "sensor": "probe", "serial_number": "SN1"}
+    with open(os.path.join(folder, "a.jsonl"), "w") as f:
+        f.write(json.dumps(good) + "\n" + "{'bad': json}\n")
+    root = new_run_dir(spark, "test-landing")
+    stream = FD.read_landing(spark, folder, tenant, "drop-1", streaming=True)
+    ctx = IngestContext(pipe.tenants, pipe.registry, pipe.rules, root, stream_name="landing")
+    start_ingest(stream, ctx, f"{root}/_checkpoints/landing", run_minutes=None)
+    bronze = LY.read_layer(spark, root, "bronze").collect()
+    dlq = LY.read_layer(spark, root, "bronze_dlq").collect()
+    silver = LY.read_layer(spark, root, "silver").collect()
+    assert [r.device_id for r in bronze] == ["sn-0000016"] and bronze[0].source_id == "drop-1"
+    assert [r.reason_code for r in dlq] == ["CORRUPT_JSON"]
+    assert len(silver) == 1 and silver[0].temperature_f == 40.0
+    # A second run over the same folder and checkpoint processes nothing new.
+    start_ingest(FD.read_landing(spark, folder, tenant, "drop-1", streaming=True), ctx,
+                 f"{root}/_checkpoints/landing", run_minutes=None)
+    assert LY.read_layer(spark, root, "bronze").count() == 1
