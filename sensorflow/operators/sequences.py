@@ -2,9 +2,10 @@
 
 A plain ``Window.partitionBy(device)`` puts all of a device's history in one
 task; one gateway can send a large share of the feed. These operators cut
-each group into time chunks (a UTC day by default), run the window inside
-(group, chunk), and stitch chunk boundaries with a second, small window over
-one summary row per chunk. Results are exact; no row is dropped or sampled.
+each group into short time chunks (a UTC minute by default), run the window
+inside (group, chunk), and stitch chunk boundaries with a second, small
+window over one summary row per chunk (at most one per minute of a group's
+history). Results are exact; no row is dropped or sampled.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def _with_chunk(df: DataFrame, ts: str, chunk: str) -> DataFrame:
 
 
 def consecutive_pairs(df: DataFrame, group: list[str], ts: str, tiebreak: str,
-                      carry: list[str], chunk: str = "day") -> DataFrame:
+                      carry: list[str], chunk: str = "minute") -> DataFrame:
     """Every pair of consecutive rows per group, ordered by (ts, tiebreak).
 
     Returns ``group`` columns plus ``prev_<c>`` and ``next_<c>`` for each
@@ -58,7 +59,7 @@ def consecutive_pairs(df: DataFrame, group: list[str], ts: str, tiebreak: str,
 
 
 def running_positions(df: DataFrame, group: list[str], ts: str, tiebreak: str,
-                      flag: Column, chunk: str = "day") -> DataFrame:
+                      flag: Column, chunk: str = "minute") -> DataFrame:
     """Add ``_pos`` (1-based row number per group) and ``_flag_cum`` (running count of flag).
 
     Both are exact group-wide values, computed inside (group, chunk) windows
@@ -82,33 +83,60 @@ def running_positions(df: DataFrame, group: list[str], ts: str, tiebreak: str,
             .drop("_local_pos", "_local_flag", "_off_n", "_off_f", "_flag", _CHUNK))
 
 
-def trailing_window(df: DataFrame, group: list[str], ts: str, width_seconds: int,
-                    value: str, key: list[str]) -> DataFrame:
-    """Per row: count and mean of non-null ``value`` over (ts - width, ts] in its group.
+def running_totals(df: DataFrame, group: list[str], order: list[Column], chunk: Column,
+                   totals: dict[str, Column]) -> DataFrame:
+    """Add inclusive running sums ``totals`` per group, in ``order``, computed chunk by chunk.
+
+    Inside each (group, chunk) a running window sums the rows so far; a small
+    window over one summary row per chunk gives each chunk's offset.
+    """
+    chunked = df.withColumn(_CHUNK, chunk)
+    w = (Window.partitionBy(*group, _CHUNK).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = chunked.select("*", *[F.sum(e).over(w).alias(f"_loc_{n}") for n, e in totals.items()])
+    summary = chunked.groupBy(*group, _CHUNK).agg(*[F.sum(e).alias(f"_tot_{n}") for n, e in totals.items()])
+    before = Window.partitionBy(*group).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary.select(*group, _CHUNK, *[
+        F.coalesce(F.sum(f"_tot_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in totals])
+    out = local.join(offsets, [*group, _CHUNK])
+    for n in totals:
+        out = out.withColumn(n, F.col(f"_off_{n}") + F.col(f"_loc_{n}"))
+    return out.drop(_CHUNK, *[f"_loc_{n}" for n in totals], *[f"_off_{n}" for n in totals])
 
-    Rows are split into day chunks; each chunk's rows are joined by the
-    previous ``ceil(width / 1 day)`` days' rows as read-only context, so every
-    window partition is bounded by a few days of one group. Equal-time rows
-    are included, as in a range frame.
+
+def trailing_window(df: DataFrame, group: list[str], ts: str, width_seconds: int,
+                    value: str, key: list[str], chunk_seconds: int = 60) -> DataFrame:
+    """Per row: count (``_n``) and sum (``_sum``) of non-null ``value`` over (ts - width, ts] in its group.
+
+    Each row adds two query points to its group's timeline, at ``ts`` and at
+    ``ts - width``; queries sort after readings of the same instant. Running
+    totals of the readings at the two points differ by exactly the readings in
+    the window, equal-time readings included. The timeline is cut into short
+    chunks, so even the busiest group is spread over many tasks, and no
+    reading is copied into neighbouring chunks.
     """
-    day_us = 86_400_000_000
     width_us = width_seconds * 1_000_000
-    lookback_days = -(-width_us // day_us)
-    base = df.select(*key, *group, ts, value).withColumn("_t", F.unix_micros(F.col(ts)))
-    base = base.withColumn(_CHUNK, F.floor(F.col("_t") / F.lit(day_us)))
-    copies = [base.withColumn("_own", F.lit(True))]
-    for d in range(1, lookback_days + 1):
-        copies.append(base.withColumn(_CHUNK, F.col(_CHUNK) + F.lit(d)).withColumn("_own", F.lit(False)))
-    widened = copies[0]
-    for c in copies[1:]:
-        widened = widened.unionByName(c)
-    w = (Window.partitionBy(*group, _CHUNK).orderBy("_t")
-         .rangeBetween(-(width_us - 1), 0))
-    return (widened
-            .withColumn("_n", F.count(value).over(w))
-            .withColumn("_sum", F.sum(value).over(w))
-            .where(F.col("_own"))
-            .drop("_own", "_t", _CHUNK))
+    t = F.unix_micros(F.col(ts))
+    rows = df.select(*key, *group, ts, value).withColumn("_t", t)
+    readings = rows.select(
+        *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in key], *group,
+        F.lit(None).cast(df.schema[ts].dataType).alias(ts),
+        F.lit(None).cast(df.schema[value].dataType).alias(value),
+        "_t", F.lit(0).alias("_kind"), F.lit(0).alias("_sign"),
+        F.col(value).isNotNull().cast("long").alias("_c"),
+        F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("_v"))
+    ends = rows.select(*key, *group, ts, value, "_t", F.lit(1).alias("_kind"),
+                       F.lit(1).alias("_sign"), F.lit(0).cast("long").alias("_c"), F.lit(0.0).alias("_v"))
+    starts = ends.withColumn("_t", F.col("_t") - F.lit(width_us)).withColumn("_sign", F.lit(-1))
+    timeline = readings.unionByName(ends).unionByName(starts)
+    chunk = F.floor(F.col("_t") / F.lit(chunk_seconds * 1_000_000))
+    totals = running_totals(timeline, group, [F.col("_t"), F.col("_kind")], chunk,
+                            {"_run_c": F.col("_c"), "_run_v": F.col("_v")})
+    queries = totals.where(F.col("_kind") == 1)
+    out = queries.groupBy(*key, *group, ts, value).agg(
+        F.sum(F.col("_sign") * F.col("_run_c")).alias("_n"),
+        F.sum(F.col("_sign") * F.col("_run_v")).alias("_sum"))
+    return out.withColumn("_sum", F.when(F.col("_n") > 0, F.col("_sum")))
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
