@@ -72,11 +72,13 @@ def tenant_dimension(tenants: DataFrame, registry: DataFrame) -> DataFrame:
             .withColumn("has_registry", F.coalesce("has_registry", F.lit(False))))
 
 
-def classify(feed: DataFrame, tenants: DataFrame, registry: DataFrame) -> DataFrame:
+def classify(feed: DataFrame, tenants: DataFrame, registry: DataFrame,
+             carry: tuple[str, ...] = ()) -> DataFrame:
     """Every feed message with its envelope fields and ``reason_code`` (null if accepted).
 
     ``feed`` needs msg_id, tenant_id, source_system, source_id, body and
-    arrival_time. Bad input never fails the job: every parse is a ``try_`` form.
+    arrival_time; ``carry`` names extra feed columns to pass through. Bad
+    input never fails the job: every parse is a ``try_`` form.
     """
     keep = list(feed.columns)
     step = J.evaluate_once(feed, keep, {"_v": J.strict_object(F.col("body"))})
@@ -139,6 +141,7 @@ def classify(feed: DataFrame, tenants: DataFrame, registry: DataFrame) -> DataFr
         F.col("source_id").alias("feed_source_id"),
         F.col("arrival_time"),
         reason.alias("reason_code"),
+        *carry,
     )
 
 

@@ -69,7 +69,7 @@ def curate(silver: DataFrame, start: dt.date | None = None, end: dt.date | None
         in_window = in_window.where(F.col("ingest_date") <= F.lit(end))
     if start is not None:
         earlier = (silver.where(F.col("ingest_date") < F.lit(start))
-                   .select("tenant_id", "event_id"))
+                   .select("tenant_id", "event_id").distinct())
         in_window = in_window.join(earlier, ["tenant_id", "event_id"], "left_anti")
     return first_deliveries(in_window).select(*CURATED_COLUMNS)
 
@@ -197,7 +197,8 @@ def curate_windows(silver: DataFrame, windows: DataFrame) -> DataFrame:
     w = F.broadcast(windows.select("tenant_id", "window_start", "window_end"))
     tagged = silver.join(w, "tenant_id")
     in_window = tagged.where(F.col("ingest_date").between(F.col("window_start"), F.col("window_end")))
-    earlier = tagged.where(F.col("ingest_date") < F.col("window_start")).select("tenant_id", "event_id")
+    earlier = (tagged.where(F.col("ingest_date") < F.col("window_start"))
+               .select("tenant_id", "event_id").distinct())
     chosen = in_window.drop("window_start", "window_end").join(earlier, ["tenant_id", "event_id"],
                                                               "left_anti")
     return first_deliveries(chosen.select(*silver.columns)).select(*CURATED_COLUMNS)

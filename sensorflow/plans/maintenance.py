@@ -61,16 +61,13 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Bronze rejects classified again under today's registry and configs."""
     pipe = Pipeline(spark, data_dir)
     feed = stored_rejects_as_feed(pipe.tables.dead_letters)
-    c = B.classify(feed, pipe.tenants, pipe.registry)
-    old = feed.select(F.col("msg_id").alias("dlq_id"), "old_reason")
+    c = B.classify(feed, pipe.tenants, pipe.registry, carry=("old_reason",))
     ok = F.col("reason_code").isNull()
-    out = c.select(
-        F.col("msg_id").alias("dlq_id"), "tenant_id",
+    return c.select(
+        F.col("msg_id").alias("dlq_id"), "tenant_id", "old_reason",
         F.coalesce(F.col("reason_code"), F.lit(ACCEPTED)).alias("outcome"),
         F.when(ok, F.col("event_type")).alias("event_type"),
         F.when(ok, F.col("event_id")).alias("event_id"))
-    return out.join(old, "dlq_id").select("dlq_id", "tenant_id", "old_reason", "outcome",
-                                          "event_type", "event_id")
 
 
 def silver_dead_letter_replay(spark: SparkSession, data_dir: str,
