@@ -175,3 +175,18 @@ def test_plan_has_no_python_evaluation(spark, config):
     plan = v._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in classified._jdf.queryExecution().executedPlan().toString()
+
+
+def test_redelivery_after_midnight_stays_on_first_date(spark, config):
+    from sensorflow.operators import gold as G
+    tenants, registry, rules = config
+    body = _v2(event_time_utc="2026-03-10 23:59:40")
+    first, again = dt.datetime(2026, 3, 10, 23, 59, 50), dt.datetime(2026, 3, 11, 0, 0, 20)
+    feed = spark.createDataFrame(
+        [(1, "t1", "eventhub", "hub-1", 0, 1, None, "k", body, first),
+         (2, "t1", "eventhub", "hub-1", 0, 2, None, "k", body, again)], FEED_SCHEMA)
+    silver = S.clean(S.validate(B.accepted(B.classify(feed, tenants, registry)), rules))
+    everything = G.curate(silver).collect()
+    assert len(everything) == 1 and everything[0].ingest_date == dt.date(2026, 3, 10)
+    assert G.curate(silver, dt.date(2026, 3, 11), dt.date(2026, 3, 11)).count() == 0
+    assert G.curate(silver, dt.date(2026, 3, 10), dt.date(2026, 3, 10)).count() == 1
