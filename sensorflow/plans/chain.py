@@ -30,7 +30,7 @@ def enabled_tenants(tenants: DataFrame, flag: str) -> DataFrame:
     return tenants.where(F.col(flag)).select("tenant_id")
 
 
-class Pipeline:
+class LayerChain:
     """Layer DataFrames for one folder of input tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str, feed: DataFrame | None = None,

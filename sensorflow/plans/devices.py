@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import sequences as Q
-from sensorflow.plans.pipeline import Pipeline
+from sensorflow.plans.chain import LayerChain
 
 DEVICE = ["tenant_id", "device_id"]
 
@@ -38,7 +38,7 @@ def latest_per_device(events: DataFrame, value_cols: list[str]) -> DataFrame:
 
 def device_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state table: each device's latest curated reading and reading count."""
-    cur = Pipeline(spark, data_dir).curated()
+    cur = LayerChain(spark, data_dir).curated()
     values = ["event_type", "temperature_f", "humidity_pct", "battery_pct", "firmware_version"]
     last = latest_per_device(cur, values)
     return last.select("tenant_id", "device_id", "event_type", "event_id",
@@ -50,7 +50,7 @@ def silent_devices(spark: SparkSession, data_dir: str,
                    as_of: dt.datetime = dt.datetime(2026, 4, 1, 0, 0, 0),
                    silence_hours: int = 24) -> DataFrame:
     """Registered devices with no curated reading in the ``silence_hours`` before ``as_of``."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     as_of_ts = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     registered = pipe.registry.groupBy(*DEVICE).agg(F.min("event_type").alias("event_type"))
     last = pipe.curated().groupBy(*DEVICE).agg(F.max("event_time_utc").alias("last_event_time"))
@@ -66,7 +66,7 @@ def silent_devices(spark: SparkSession, data_dir: str,
 def low_battery_devices(spark: SparkSession, data_dir: str, threshold: float = 20.0,
                         event_type: str = "temp_humidity.v2") -> DataFrame:
     """Devices whose latest reported battery level is below ``threshold``."""
-    cur = (Pipeline(spark, data_dir).curated()
+    cur = (LayerChain(spark, data_dir).curated()
            .where((F.col("event_type") == event_type) & F.col("battery_pct").isNotNull()))
     last = latest_per_device(cur, ["battery_pct"])
     return (last.where(F.col("battery_pct") < F.lit(threshold))
@@ -75,7 +75,7 @@ def low_battery_devices(spark: SparkSession, data_dir: str, threshold: float = 2
 
 def device_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and UTC event day: count, temperature range and mean, humidity mean, first/last time."""
-    cur = Pipeline(spark, data_dir).curated()
+    cur = LayerChain(spark, data_dir).curated()
     return cur.groupBy(*DEVICE, F.to_date("event_time_utc").alias("event_date")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("temperature_f").alias("min_temperature_f"),
@@ -88,7 +88,7 @@ def device_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_outage_gaps(spark: SparkSession, data_dir: str, min_gap_minutes: float = 30) -> DataFrame:
     """Gaps longer than ``min_gap_minutes`` between a device's consecutive readings."""
-    cur = Pipeline(spark, data_dir).materialized("curated")
+    cur = LayerChain(spark, data_dir).materialized("curated")
     pairs = Q.consecutive_pairs(cur, DEVICE, "event_time_utc", "event_id", [])
     gap_min = (F.unix_micros("next_event_time_utc") - F.unix_micros("prev_event_time_utc")) / F.lit(60e6)
     return (pairs.withColumn("gap_minutes", gap_min)
@@ -127,7 +127,7 @@ def temperature_excursion_episodes(
         tenants: tuple[str, ...] = ("coldchain_north", "pharma_store_2"),
         low: float = 35.6, high: float = 46.4) -> DataFrame:
     """Cold-chain excursions: maximal runs of readings outside the [low, high] °F band."""
-    cur = Pipeline(spark, data_dir).materialized("curated").where(F.col("tenant_id").isin(list(tenants)))
+    cur = LayerChain(spark, data_dir).materialized("curated").where(F.col("tenant_id").isin(list(tenants)))
     return excursion_episodes(cur, "temperature_f", low, high)
 
 
@@ -138,7 +138,7 @@ def humidity_excursion_episodes(spark: SparkSession, data_dir: str,
     Every tenant's devices are checked; archives, museums and seed banks keep
     humidity within a band as strictly as cold chains keep temperature.
     """
-    cur = Pipeline(spark, data_dir).materialized("curated")
+    cur = LayerChain(spark, data_dir).materialized("curated")
     return excursion_episodes(cur, "humidity_pct", low, high)
 
 
@@ -149,7 +149,7 @@ def device_quarantine_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     sensor or firmware. One pass over the validated Bronze rows; the busiest
     check is picked from per-(device, check) counts, ties to the smaller name.
     """
-    v = Pipeline(spark, data_dir).validated()
+    v = LayerChain(spark, data_dir).validated()
     per_device = v.groupBy("tenant_id", "device_id", "event_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.size("violations") > 0).alias("quarantined"))
@@ -168,7 +168,7 @@ def device_quarantine_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_24h_temperature(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
     """Every curated reading with its device's trailing-window mean temperature and count."""
-    cur = Pipeline(spark, data_dir).materialized("curated")
+    cur = LayerChain(spark, data_dir).materialized("curated")
     out = Q.trailing_window(cur, DEVICE, "event_time_utc", hours * 3600, "temperature_f",
                             key=["event_id"])
     return out.select("tenant_id", "event_id", "device_id", "event_time_utc", "temperature_f",
@@ -178,7 +178,7 @@ def rolling_24h_temperature(spark: SparkSession, data_dir: str, hours: int = 24)
 
 def temperature_outliers(spark: SparkSession, data_dir: str, z_limit: float = 3.0) -> DataFrame:
     """Readings more than ``z_limit`` population standard deviations from their device-day mean."""
-    cur = (Pipeline(spark, data_dir).materialized("curated").where(F.col("temperature_f").isNotNull())
+    cur = (LayerChain(spark, data_dir).materialized("curated").where(F.col("temperature_f").isNotNull())
            .withColumn("_day", F.to_date("event_time_utc")))
     stats = cur.groupBy(*DEVICE, "_day").agg(F.avg("temperature_f").alias("day_mean"),
                                              F.stddev_pop("temperature_f").alias("day_sd"))

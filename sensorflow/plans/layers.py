@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import gold as G
 from sensorflow.operators import silver as S
-from sensorflow.plans.pipeline import Pipeline, allowed_event_types
+from sensorflow.plans.chain import LayerChain, allowed_event_types
 
 # The platform's default "today" for Gold runs over the March 2026 feed.
 DEFAULT_RUN_DATE = dt.date(2026, 3, 31)
@@ -21,22 +21,22 @@ DEFAULT_RUN_DATE = dt.date(2026, 3, 31)
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages wrapped in the common envelope (the Bronze layer)."""
-    return Pipeline(spark, data_dir).bronze()
+    return LayerChain(spark, data_dir).bronze()
 
 
 def bronze_dead_letter_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages Bronze rejects, with reason code and original text."""
-    return Pipeline(spark, data_dir).bronze_dead_letters()
+    return LayerChain(spark, data_dir).bronze_dead_letters()
 
 
 def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze events that pass every check of their type, in one typed table."""
-    return Pipeline(spark, data_dir).silver()
+    return LayerChain(spark, data_dir).silver()
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze events failing at least one check, naming every failed check."""
-    return Pipeline(spark, data_dir).silver_dead_letters()
+    return LayerChain(spark, data_dir).silver_dead_letters()
 
 
 def silver_type_filter_run(spark: SparkSession, data_dir: str,
@@ -45,7 +45,7 @@ def silver_type_filter_run(spark: SparkSession, data_dir: str,
 
     A filter that no tenant allows stops the job before anything is read.
     """
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     allowed = allowed_event_types(pipe.tenants)
     bronze = S.select_event_types(pipe.bronze(), allowed, event_type_filter)
     rules = pipe.rules if event_type_filter is None else S.RuleSet(
@@ -60,23 +60,23 @@ def gold_curated_refresh(spark: SparkSession, data_dir: str,
                          lookback_days: int = 1) -> DataFrame:
     """Curated events (one per event, first delivery wins) for a daily window."""
     start, end = G.daily_window(run_date, lookback_days)
-    return Pipeline(spark, data_dir).curated(start, end)
+    return LayerChain(spark, data_dir).curated(start, end)
 
 
 def gold_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of curated events over all dates, at each tenant's configured grain."""
-    return Pipeline(spark, data_dir).metrics()
+    return LayerChain(spark, data_dir).metrics()
 
 
 def tenant_hourly_trend(spark: SparkSession, data_dir: str,
                         tenant_id: str = "coldchain_north") -> DataFrame:
     """One tenant's averages and counts per bucket, merged across dates and sites."""
-    return G.tenant_trend(Pipeline(spark, data_dir).metrics(), tenant_id)
+    return G.tenant_trend(LayerChain(spark, data_dir).metrics(), tenant_id)
 
 
 def metrics_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly metric rows merged into daily rows by summing sums and counts."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     hourly = G.metrics(pipe.curated(), fixed_grain="hour")
     daily = G.rollup_daily(hourly)
     return daily.select("tenant_id", "event_type", "ingest_date", "site_id", "source_id",
@@ -92,8 +92,8 @@ def tenant_site_export(spark: SparkSession, data_dir: str,
     The tenant filter is applied to the feed itself, so only that tenant's
     messages are parsed; with a stored layer it becomes a partition filter.
     """
-    pipe = Pipeline(spark, data_dir)
-    scoped = Pipeline(spark, data_dir,
+    pipe = LayerChain(spark, data_dir)
+    scoped = LayerChain(spark, data_dir,
                       feed=pipe.feed.where(F.col("tenant_id") == tenant_id),
                       rules=pipe.rules)
     out = G.scope_tenant(scoped.curated(), tenant_id, site_id)
@@ -129,7 +129,7 @@ def _in_tenant_window(df: DataFrame, windows: DataFrame, flag: str) -> DataFrame
 def config_window_curated(spark: SparkSession, data_dir: str,
                           today: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Curated events for every curated-enabled tenant within its configured window."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     out = _in_tenant_window(pipe.curated(), tenant_windows(pipe.tenants, today), "curated_enabled")
     return out.select("tenant_id", "event_id", "event_type", "ingest_date", "device_id",
                       "event_time_utc", "temperature_f", "humidity_pct")
@@ -138,7 +138,7 @@ def config_window_curated(spark: SparkSession, data_dir: str,
 def windowed_metrics(spark: SparkSession, data_dir: str,
                      today: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Gold metrics within each metrics-enabled tenant's configured window."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     out = _in_tenant_window(pipe.metrics(), tenant_windows(pipe.tenants, today), "metrics_enabled")
     return out.select(*G.METRIC_COLUMNS[:12])
 
@@ -156,7 +156,7 @@ def celsius_and_battery_columns() -> dict[str, dict[str, "F.Column"]]:
 def derived_column_enrichment(spark: SparkSession, data_dir: str,
                               derived: dict | None = None) -> DataFrame:
     """Silver rows with caller-defined derived columns added per event type."""
-    silver = Pipeline(spark, data_dir).silver()
+    silver = LayerChain(spark, data_dir).silver()
     out = S.enrich(silver, derived if derived is not None else celsius_and_battery_columns())
     return out.select("msg_id", "event_type", "temperature_f", "temperature_c",
                       F.col("battery_low").cast("boolean").alias("battery_low"))

@@ -12,7 +12,7 @@ from sensorflow.operators import bronze as B
 from sensorflow.operators import gold as G
 from sensorflow.operators import merge as M
 from sensorflow.operators import silver as S
-from sensorflow.plans.pipeline import Pipeline
+from sensorflow.plans.chain import LayerChain
 from sensorflow.session import ensure_checkpoint_dir
 from sensorflow.sources import layers as LY
 
@@ -22,14 +22,14 @@ REJECTED = "REJECTED"
 
 def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored curated table after merging all newly curated events into it."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     target = pipe.tables.curated_readings.select(*G.CURATED_COLUMNS)
     return M.upsert(target, pipe.curated())
 
 
 def upsert_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored curated events a merge would touch, with the columns it would change."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     return M.changed_columns(pipe.tables.curated_readings, pipe.curated())
 
 
@@ -37,7 +37,7 @@ def gold_backfill_range(spark: SparkSession, data_dir: str,
                         start_date: dt.date = dt.date(2026, 3, 5),
                         end_date: dt.date = dt.date(2026, 3, 11)) -> DataFrame:
     """The stored curated table after recomputing the dates [start_date, end_date]."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     target = pipe.tables.curated_readings.select(*G.CURATED_COLUMNS)
     return M.replace_date_range(target, pipe.curated(start_date, end_date), start_date, end_date)
 
@@ -46,7 +46,7 @@ def backfill_metrics(spark: SparkSession, data_dir: str,
                      start_date: dt.date = dt.date(2026, 3, 5),
                      end_date: dt.date = dt.date(2026, 3, 11)) -> DataFrame:
     """Metrics recomputed for the backfilled range, from the range's curated events."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     return G.metrics(pipe.curated(start_date, end_date), pipe.tables.tenant_grains)
 
 
@@ -59,7 +59,7 @@ def stored_rejects_as_feed(dead_letters: DataFrame) -> DataFrame:
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Bronze rejects classified again under today's registry and configs."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     feed = stored_rejects_as_feed(pipe.tables.dead_letters)
     c = B.classify(feed, pipe.tenants, pipe.registry, carry=("old_reason",))
     ok = F.col("reason_code").isNull()
@@ -74,7 +74,7 @@ def silver_dead_letter_replay(spark: SparkSession, data_dir: str,
                               rule_name: str = "humidity_pct_range",
                               max_value: float = 110.0) -> DataFrame:
     """Quarantined Silver rows validated again after a rule fix, released if they now pass."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     fixed = pipe.rules.replace(rule_name, max_value=max_value)
     # The quarantined Bronze rows, straight from the validated batch (one pass).
     bronze_cols = pipe.bronze().columns
@@ -124,7 +124,7 @@ def backfill_layers(spark: SparkSession, data_dir: str, root: str,
 
     Only the range's date partitions are rewritten; other dates' files are not touched.
     """
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     silver = LY.read_layer(spark, root, "silver").drop("batch_key")
     curated = G.curate(silver, start_date, end_date)
     on = F.broadcast(pipe.tenants.where(F.col("curated_enabled")).select("tenant_id"))
@@ -142,7 +142,7 @@ def replay_dead_letters_into_bronze(spark: SparkSession, data_dir: str, root: st
     an earlier replay's rows are never overwritten; running it again appends
     nothing, since its events are then already in Bronze.
     """
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     feed = stored_rejects_as_feed(pipe.tables.dead_letters).drop("old_reason")
     accepted = B.accepted(B.classify(feed, pipe.tenants, pipe.registry))
     if LY.layer_exists(spark, root, "bronze"):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import silver as S
-from sensorflow.plans.pipeline import Pipeline
+from sensorflow.plans.chain import LayerChain
 from sensorflow.session import new_run_dir
 
 BASE_COLUMNS = ["msg_id", "tenant_id", "site_id", "source_id", "event_id", "device_id",
@@ -51,7 +51,7 @@ def read_as_version(spark: SparkSession, path: str, rules: S.RuleSet, target: st
 def schema_version_migration(spark: SparkSession, data_dir: str,
                              target: str = "temp_humidity.v2") -> DataFrame:
     """Silver rows of all versions, stored per version, read back under the newest schema."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     path = f"{new_run_dir(spark, 'versions')}/silver"
     write_by_version(pipe.silver(), pipe.rules, path)
     return read_as_version(spark, path, pipe.rules, target)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions import json as J
 from sensorflow.operators import bronze as B
-from sensorflow.plans.pipeline import Pipeline
+from sensorflow.plans.chain import LayerChain
 
 KNOWN_SOURCES = ("eventhub", "landing")
 
@@ -23,7 +23,7 @@ def config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     Everything here reads only the configuration tables, whose size does not
     grow with the feed.
     """
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     cfg = pipe.tenants
     grains = pipe.tables.tenant_grains.select("tenant_id", "event_type").distinct()
     rule_types = pipe.tables.validation_rules.select("event_type").distinct()
@@ -61,7 +61,7 @@ def config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_tenant_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device ids registered under two or more tenants."""
-    reg = Pipeline(spark, data_dir).registry
+    reg = LayerChain(spark, data_dir).registry
     # Sets per device are bounded by the number of tenants and event types.
     agg = reg.groupBy("device_id").agg(
         F.array_sort(F.collect_set("tenant_id")).alias("tenants"),
@@ -83,7 +83,7 @@ def _payload_view(feed: DataFrame, extra: dict[str, Column] | None = None) -> Da
 
 def device_registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant: registered devices versus devices actually seen in its feed."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     registered = (pipe.registry.select("tenant_id", "device_id").distinct()
                   .withColumn("_reg", F.lit(True)))
     view = _payload_view(pipe.feed.select("tenant_id", "body"))
@@ -104,7 +104,7 @@ def device_registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enveloped messages whose declared event type differs from the device's registered type."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     view = _payload_view(pipe.feed.select("tenant_id", "body"))
     declared = J.field(F.col("_v"), "event_type")
     dev = J.field(F.col("_p"), "device_id")
@@ -121,7 +121,7 @@ def declared_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered devices whose bare payloads have the shape of another version."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     bronze = pipe.bronze().select("tenant_id", "device_id", "event_type", F.col("payload").alias("body"))
     view = _payload_view(bronze).where(~F.col("_is_env"))
     has_v1 = J.field(F.col("_p"), "timestamp_utc").isNotNull()
@@ -139,7 +139,7 @@ def registry_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys and JSON value types of accepted payloads per event type, for drift detection."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     bronze = pipe.bronze().select("tenant_id", "event_type", F.col("payload").alias("body"))
     view = _payload_view(bronze)
     entries = view.select("tenant_id", "event_type",
@@ -157,7 +157,7 @@ DEFAULT_REQUIRED_FIELDS = ("device_id", "event_time_utc", "sensor", "serial_numb
 def required_fields_check(spark: SparkSession, data_dir: str,
                           required_fields: tuple[str, ...] = DEFAULT_REQUIRED_FIELDS) -> DataFrame:
     """Bronze payloads checked against a bare list of required fields (the onboarding dialect)."""
-    bronze = Pipeline(spark, data_dir).bronze().select(
+    bronze = LayerChain(spark, data_dir).bronze().select(
         "msg_id", "event_type", F.col("payload").alias("body"))
     view = _payload_view(bronze)
     missing = F.array_compact(F.array(*[
@@ -169,7 +169,7 @@ def required_fields_check(spark: SparkSession, data_dir: str,
 
 def recoverable_rejects_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, stored unknown-device rejects that a registration since then would recover."""
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     dl = pipe.tables.dead_letters.where(
         F.upper(F.trim("reason_code")) == B.UNKNOWN_DEVICE)
     view = _payload_view(dl.select("tenant_id", "body", "rejected_at"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import sequences as Q
 from sensorflow.plans.layers import DEFAULT_RUN_DATE
-from sensorflow.plans.pipeline import Pipeline
+from sensorflow.plans.chain import LayerChain
 
 
 def _latency_ms():
@@ -26,14 +26,14 @@ def _ratio(num, den):
 
 def bronze_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows per ingest date and tenant, newest date first."""
-    bronze = Pipeline(spark, data_dir).bronze()
+    bronze = LayerChain(spark, data_dir).bronze()
     return (bronze.groupBy("ingest_date", "tenant_id").agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("ingest_date"), "tenant_id"))
 
 
 def silver_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows per ingest date, tenant and event type, newest date first."""
-    silver = Pipeline(spark, data_dir).silver()
+    silver = LayerChain(spark, data_dir).silver()
     return (silver.groupBy("ingest_date", "tenant_id", "event_type")
             .agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("ingest_date"), "tenant_id", "event_type"))
@@ -43,7 +43,7 @@ def gold_summary(spark: SparkSession, data_dir: str,
                  run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Row counts and distinct key values of one Gold run's curated and metrics outputs."""
     from sensorflow.operators import gold as G
-    pipe = Pipeline(spark, data_dir)
+    pipe = LayerChain(spark, data_dir)
     all_curated = pipe.materialized("curated")
     day = all_curated.where(F.col("ingest_date") == F.lit(run_date))
     curated = day.select(
@@ -77,7 +77,7 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass over the per-message outcomes: a Bronze reject carries its reason
     code, a Silver reject its list of failed checks.
     """
-    out = Pipeline(spark, data_dir).outcomes()
+    out = LayerChain(spark, data_dir).outcomes()
     bronze_reject = F.col("outcome") == "bronze_reject"
     reasons = (F.when(bronze_reject, F.array("reason_code"))
                .when(F.col("outcome") == "silver_reject", F.col("violations")))
@@ -91,7 +91,7 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival latency of clean readings per tenant and ingest day, in milliseconds."""
-    silver = Pipeline(spark, data_dir).silver()
+    silver = LayerChain(spark, data_dir).silver()
     lat = _latency_ms()
     return (silver.withColumn("_lat", lat).groupBy("tenant_id", "ingest_date").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -108,7 +108,7 @@ def sla_report(spark: SparkSession, data_dir: str, max_reject_rate: float = 0.05
     All counts come from one pass that classifies every message into its
     layer outcome, followed by a single aggregation.
     """
-    out = Pipeline(spark, data_dir).outcomes()
+    out = LayerChain(spark, data_dir).outcomes()
     clean = F.col("outcome") == "clean"
     agg = out.groupBy("tenant_id", "ingest_date").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -135,7 +135,7 @@ def arrival_lag_percentiles(spark: SparkSession, data_dir: str,
     ``percentile_approx`` keeps a mergeable sketch per group, so a busy tenant
     is summarised map-side; rank error is about rows / accuracy.
     """
-    silver = Pipeline(spark, data_dir).silver()
+    silver = LayerChain(spark, data_dir).silver()
     lat = (F.unix_micros("ingest_time_utc") - F.unix_micros("event_time_utc")) / F.lit(1e6)
     agg = silver.withColumn("_lat", lat).groupBy("tenant_id", "ingest_date").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -152,7 +152,7 @@ def active_devices_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame
     (tenant, day, device) map-side, then counts. This is as cheap to shuffle
     as a sketch here and, unlike HyperLogLog, exact for small tenants.
     """
-    bronze = Pipeline(spark, data_dir).bronze()
+    bronze = LayerChain(spark, data_dir).bronze()
     per_device = (bronze.groupBy("tenant_id", "ingest_date", "device_id")
                   .agg(F.count(F.lit(1)).alias("_n")))
     return per_device.groupBy("tenant_id", "ingest_date").agg(
@@ -162,7 +162,7 @@ def active_devices_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and key skew per broker partition: messages, bytes, keys, busiest key."""
-    feed = Pipeline(spark, data_dir).feed.where(F.col("partition_no").isNotNull())
+    feed = LayerChain(spark, data_dir).feed.where(F.col("partition_no").isNotNull())
     per_key = feed.groupBy("partition_no", "partition_key").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.octet_length("body")).alias("_bytes"))
@@ -189,7 +189,7 @@ def tenant_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from sensorflow.operators import gold as G
     from sensorflow.operators import silver as S
-    out = Pipeline(spark, data_dir).materialized("outcomes")
+    out = LayerChain(spark, data_dir).materialized("outcomes")
     usage = out.groupBy("tenant_id", F.col("ingest_date").alias("usage_date")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("body_bytes"),
@@ -206,7 +206,7 @@ def tenant_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_talker_devices(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each tenant's ``k`` devices with the most accepted messages (a top-k report)."""
-    counts = (Pipeline(spark, data_dir).bronze()
+    counts = (LayerChain(spark, data_dir).bronze()
               .groupBy("tenant_id", "device_id").agg(F.count(F.lit(1)).alias("messages")))
     top = Q.top_k_per_group(counts, ["tenant_id"],
                             [F.desc("messages"), F.asc("device_id")], k,
@@ -216,7 +216,7 @@ def top_talker_devices(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often accepted events are delivered again, per tenant and first-delivery day."""
-    bronze = Pipeline(spark, data_dir).bronze()
+    bronze = LayerChain(spark, data_dir).bronze()
     # Level 1: (event, day) collapses a burst of copies map-side.
     per_day = bronze.groupBy("tenant_id", "event_id", "ingest_date").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -238,7 +238,7 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_share(spark: SparkSession, data_dir: str, late_after_s: int = 3600) -> DataFrame:
     """Curated events per tenant and ingest day arriving over ``late_after_s`` late, or from the future."""
-    cur = Pipeline(spark, data_dir).curated()
+    cur = LayerChain(spark, data_dir).curated()
     lag_us = F.unix_micros("ingest_time_utc") - F.unix_micros("event_time_utc")
     agg = cur.groupBy("tenant_id", "ingest_date").agg(
         F.count(F.lit(1)).alias("events"),
@@ -250,7 +250,7 @@ def late_event_share(spark: SparkSession, data_dir: str, late_after_s: int = 360
 def version_adoption_daily(spark: SparkSession, data_dir: str,
                            old: str = "temp_humidity.v1", new: str = "temp_humidity.v2") -> DataFrame:
     """Curated events of the old and new payload version per tenant and ingest day."""
-    cur = Pipeline(spark, data_dir).curated()
+    cur = LayerChain(spark, data_dir).curated()
     agg = cur.groupBy("tenant_id", "ingest_date").agg(
         F.count_if(F.col("event_type") == old).alias("v1_events"),
         F.count_if(F.col("event_type") == new).alias("v2_events"))
@@ -261,7 +261,7 @@ def version_adoption_daily(spark: SparkSession, data_dir: str,
 def firmware_mix_daily(spark: SparkSession, data_dir: str,
                        event_type: str = "temp_humidity.v2") -> DataFrame:
     """Share of each firmware version among a tenant's readings per ingest day."""
-    cur = Pipeline(spark, data_dir).curated().where(F.col("event_type") == event_type)
+    cur = LayerChain(spark, data_dir).curated().where(F.col("event_type") == event_type)
     agg = cur.groupBy("tenant_id", "ingest_date", "firmware_version").agg(
         F.count(F.lit(1)).alias("events"))
     day = Window.partitionBy("tenant_id", "ingest_date")
@@ -270,7 +270,7 @@ def firmware_mix_daily(spark: SparkSession, data_dir: str,
 
 def bucket_date_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly buckets whose events arrived on several ingest dates."""
-    cur = Pipeline(spark, data_dir).curated().withColumn(
+    cur = LayerChain(spark, data_dir).curated().withColumn(
         "hour_start", F.date_trunc("hour", "event_time_utc"))
     per_date = cur.groupBy("tenant_id", "event_type", "hour_start", "ingest_date").agg(
         F.count(F.lit(1)).alias("_n"))
@@ -290,7 +290,7 @@ def missing_hour_buckets(spark: SparkSession, data_dir: str,
     The hour grid is (tenant, type) pairs times hours in the range, so it is
     bounded by configuration and the range, not by data volume.
     """
-    cur = Pipeline(spark, data_dir).materialized("curated")
+    cur = LayerChain(spark, data_dir).materialized("curated")
     seen = (cur.select("tenant_id", "event_type",
                        F.date_trunc("hour", "event_time_utc").alias("hour_start"))
             .distinct())

@@ -73,8 +73,8 @@ def test_silver_split_matches(spark, case):
 
 def test_curated_all_dates_first_delivery(spark, case):
     data_dir, _, (_, _, silver, _) = case
-    from sensorflow.plans.pipeline import Pipeline
-    got = {(r["tenant_id"], r["event_id"]): r for r in _rows(Pipeline(spark, data_dir).curated())}
+    from sensorflow.plans.chain import LayerChain
+    got = {(r["tenant_id"], r["event_id"]): r for r in _rows(LayerChain(spark, data_dir).curated())}
     exp = {(r["tenant_id"], r["event_id"]): r for r in BF.curate(silver)}
     assert set(got) == set(exp)
     for k, r in exp.items():

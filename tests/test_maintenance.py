@@ -10,7 +10,7 @@ from sensorflow.operators import gold as G
 from sensorflow.operators import merge as M
 from sensorflow.plans import jobs as J
 from sensorflow.plans import maintenance as MT
-from sensorflow.plans.pipeline import Pipeline
+from sensorflow.plans.chain import LayerChain
 from sensorflow.session import new_run_dir
 from sensorflow.sources import layers as LY
 from sensorflow.sources.tables import CURATED_SCHEMA
@@ -78,7 +78,7 @@ def test_daily_window_and_backfill_query(spark, sf_small):
     assert G.daily_window(dt.date(2024, 1, 10), 3) == (dt.date(2024, 1, 8), dt.date(2024, 1, 10))
     out = MT.gold_backfill_range(spark, sf_small)
     inside = out.where(F.col("ingest_date").between(dt.date(2026, 3, 5), dt.date(2026, 3, 11)))
-    expected = Pipeline(spark, sf_small).curated(dt.date(2026, 3, 5), dt.date(2026, 3, 11))
+    expected = LayerChain(spark, sf_small).curated(dt.date(2026, 3, 5), dt.date(2026, 3, 11))
     assert inside.exceptAll(expected).count() == 0 and expected.exceptAll(inside).count() == 0
 
 
@@ -94,7 +94,7 @@ def test_dead_letter_replay_is_stable(spark, odd_dir):
 
 def test_silver_replay_releases_only_humidity_fixes(spark, sf_small):
     out = {r.msg_id: r for r in MT.silver_dead_letter_replay(spark, sf_small).collect()}
-    quarantine = {r.msg_id: r for r in Pipeline(spark, sf_small).silver_dead_letters().collect()}
+    quarantine = {r.msg_id: r for r in LayerChain(spark, sf_small).silver_dead_letters().collect()}
     assert set(out) == set(quarantine)
     for msg_id, r in out.items():
         if r.outcome == "ACCEPTED":
@@ -104,7 +104,7 @@ def test_silver_replay_releases_only_humidity_fixes(spark, sf_small):
 def test_platform_run_writes_layers_and_audit(spark, sf_small):
     root = new_run_dir(spark, "test-platform")
     J.run_platform(spark, sf_small, root, configured_windows=False)
-    pipe = Pipeline(spark, sf_small)
+    pipe = LayerChain(spark, sf_small)
     bronze = J.stored(spark, root, "bronze")
     assert bronze.count() == pipe.bronze().count()
     assert J.stored(spark, root, "silver").count() == pipe.silver().count()
@@ -122,7 +122,7 @@ def test_platform_run_writes_layers_and_audit(spark, sf_small):
 
 def test_text_tenant_ids_survive_storage(spark, sf_small):
     root = new_run_dir(spark, "test-007")
-    bronze = Pipeline(spark, sf_small).bronze()
+    bronze = LayerChain(spark, sf_small).bronze()
     LY.write_layer(bronze, root, "bronze", "b1")
     tenants = {r.tenant_id for r in LY.read_layer(spark, root, "bronze").select("tenant_id").distinct().collect()}
     assert "007" in tenants
@@ -130,13 +130,13 @@ def test_text_tenant_ids_survive_storage(spark, sf_small):
 
 def test_file_stats_count_rows(spark, sf_small):
     stats = J.layer_file_stats(spark, sf_small).collect()
-    assert sum(r.row_count for r in stats) == Pipeline(spark, sf_small).bronze().count()
+    assert sum(r.row_count for r in stats) == LayerChain(spark, sf_small).bronze().count()
     assert all(r.file_count >= 1 and r.total_bytes > 0 for r in stats)
 
 
 def test_partition_pruning_on_stored_layer(spark, sf_small):
     root = new_run_dir(spark, "test-prune")
-    LY.write_layer(Pipeline(spark, sf_small).bronze(), root, "bronze", "b1")
+    LY.write_layer(LayerChain(spark, sf_small).bronze(), root, "bronze", "b1")
     q = LY.read_layer(spark, root, "bronze").where((F.col("tenant_id") == "pharma_store_2")
                                                    & (F.col("ingest_date") >= dt.date(2026, 3, 10)))
     plan = q._jdf.queryExecution().executedPlan().toString()
@@ -146,7 +146,7 @@ def test_partition_pruning_on_stored_layer(spark, sf_small):
 def test_upsert_layer_rewrites_only_touched_partitions(spark, sf_small):
     import os
     root = new_run_dir(spark, "test-upsert")
-    pipe = Pipeline(spark, sf_small)
+    pipe = LayerChain(spark, sf_small)
     target = pipe.tables.curated_readings
     MT.upsert_curated_layer(spark, root, target)
     base = LY.layer_path(root, "gold_curated").replace("file:", "")
@@ -174,12 +174,12 @@ def test_upsert_layer_rewrites_only_touched_partitions(spark, sf_small):
 
 def test_dead_letter_replay_appends_once(spark, sf_small):
     root = new_run_dir(spark, "test-dlq")
-    LY.write_layer(Pipeline(spark, sf_small).bronze(), root, "bronze", "b1")
+    LY.write_layer(LayerChain(spark, sf_small).bronze(), root, "bronze", "b1")
     first = MT.replay_dead_letters_into_bronze(spark, sf_small, root).count()
     second = MT.replay_dead_letters_into_bronze(spark, sf_small, root).count()
     assert second == 0
     bronze = LY.read_layer(spark, root, "bronze")
-    assert bronze.count() == Pipeline(spark, sf_small).bronze().count() + first
+    assert bronze.count() == LayerChain(spark, sf_small).bronze().count() + first
 
 
 def test_one_platform_run_at_a_time(spark, sf_small):
@@ -197,7 +197,7 @@ def test_tenant_without_types_stops_before_writes(spark, sf_small):
     import pytest
     from pyspark.sql import functions as F
     from sensorflow.plans.jobs import check_tenants_runnable
-    tenants = Pipeline(spark, sf_small).tenants
+    tenants = LayerChain(spark, sf_small).tenants
     broken = tenants.withColumn("allowed_event_types",
                                 F.when(F.col("tenant_id") == "007", F.array().cast("array<string>"))
                                 .otherwise(F.col("allowed_event_types")))

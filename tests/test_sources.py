@@ -40,12 +40,12 @@ def test_broker_records_projection(spark):
 def test_landing_stream_into_bronze_and_silver(spark, sf_small):
     """JSON-lines files streamed through Bronze and Silver with a checkpoint."""
     import json
-    from sensorflow.plans.pipeline import Pipeline
+    from sensorflow.plans.chain import LayerChain
     from sensorflow.session import new_run_dir
     from sensorflow.sources import layers as LY
     from sensorflow.streaming.ingest import IngestContext, start_ingest
 
-    pipe = Pipeline(spark, sf_small)
+    pipe = LayerChain(spark, sf_small)
     tenant = "pharma_store_2"  # keeps a registry; sn-0000016 is registered to it
     folder = tempfile.mkdtemp(prefix="landing-stream-")
     good = {"device_id": "sn-0000016", "event_time_utc": "2026-03-02 10:00:00", "temperature_f": 40.0,
