@@ -38,7 +38,9 @@ def gold_backfill_range(spark: SparkSession, data_dir: str,
                         end_date: dt.date = dt.date(2026, 3, 11)) -> DataFrame:
     """The stored curated table after recomputing the dates [start_date, end_date]."""
     pipe = LayerChain(spark, data_dir)
-    target = pipe.tables.curated_readings.select(*G.CURATED_COLUMNS)
+    # Stored copies of a row (same tenant, event and date) are one row of the table.
+    target = M.one_per_key(pipe.tables.curated_readings.select(*G.CURATED_COLUMNS),
+                           ["tenant_id", "event_id", "ingest_date"])
     return M.replace_date_range(target, pipe.curated(start_date, end_date), start_date, end_date)
 
 
