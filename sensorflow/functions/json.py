@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -101,7 +101,7 @@ def object_entries(obj: Column) -> Column:
     return F.try_variant_get(obj, "$", "map<string,variant>")
 
 
-def evaluate_once(df, keep: list[str], computed: dict):
+def evaluate_once(df: DataFrame, keep: list[str], computed: dict[str, Column]) -> DataFrame:
     """Select ``keep`` columns plus ``computed`` expressions, each evaluated once per row.
 
     Filters on the computed columns are not pushed beneath this step (they sit
