@@ -112,12 +112,11 @@ class LayerChain:
         full = self._memo("curated", lambda: G.curate(self.silver()))
         if start is None and end is None:
             return full
-        out = full
+        if start is not None and end is not None:
+            return G.in_dates(full, start, end)
         if start is not None:
-            out = out.where(F.col("ingest_date") >= F.lit(start))
-        if end is not None:
-            out = out.where(F.col("ingest_date") <= F.lit(end))
-        return out
+            return full.where(F.col("ingest_date") >= F.lit(start))
+        return full.where(F.col("ingest_date") <= F.lit(end))
 
     def materialized(self, name: str) -> DataFrame:
         """A layer computed once and checkpointed to the shared checkpoint folder.
