@@ -154,3 +154,41 @@ def replay_dead_letters_into_bronze(spark: SparkSession, data_dir: str, root: st
     if not new.isEmpty():
         LY.write_layer(new, root, "bronze", batch_key or f"dlq-replay-{uuid.uuid4().hex[:8]}")
     return new
+
+
+def release_silver_dead_letters(spark: SparkSession, data_dir: str, root: str,
+                                rule_name: str = "humidity_pct_range", max_value: float = 110.0,
+                                batch_key: str | None = None) -> DataFrame:
+    """Validate stored Silver rejects again after a rule fix and release those that now pass.
+
+    Released rows are appended to Silver once (rows Silver already holds are
+    skipped) under their own batch key, and the touched dead-letter
+    partitions are rewritten without them. A partition left with no rows
+    cannot be rewritten empty; ``outstanding_silver_dead_letters`` therefore
+    also leaves out rows that Silver holds. Returns the released rows.
+    """
+    chain = LayerChain(spark, data_dir)
+    fixed = chain.rules.replace(rule_name, max_value=max_value)
+    dlq = LY.read_layer(spark, root, "silver_dlq")
+    bronze = LY.read_layer(spark, root, "bronze").drop("batch_key")
+    rejected = bronze.join(dlq.select("msg_id"), "msg_id", "left_semi")
+    released = S.clean(S.validate(rejected, fixed))
+    if LY.layer_exists(spark, root, "silver"):
+        held = LY.read_layer(spark, root, "silver").select("msg_id")
+        released = released.join(held, "msg_id", "left_anti")
+    released = _cut(spark, released)
+    if released.isEmpty():
+        return released
+    LY.write_layer(released, root, "silver", batch_key or f"dlq-release-{uuid.uuid4().hex[:8]}")
+    parts = LY.LAYER_PARTITIONS["silver_dlq"]
+    gone = released.select("msg_id")
+    touched = dlq.join(gone, "msg_id", "left_semi").select(*parts).distinct()
+    remaining = _cut(spark, dlq.join(touched, parts, "left_semi").join(gone, "msg_id", "left_anti"))
+    LY.write_partitions(remaining, LY.layer_path(root, "silver_dlq"), parts)
+    return released
+
+
+def outstanding_silver_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """The stored Silver dead letters that Silver does not hold (i.e. not yet released)."""
+    held = LY.read_layer(spark, root, "silver").select("msg_id")
+    return LY.read_layer(spark, root, "silver_dlq").join(held, "msg_id", "left_anti")

@@ -203,3 +203,21 @@ def test_tenant_without_types_stops_before_writes(spark, sf_small):
                                 .otherwise(F.col("allowed_event_types")))
     with pytest.raises(ValueError):
         check_tenants_runnable(broken)
+
+
+def test_release_silver_dead_letters_once(spark, odd_dir):
+    data_dir = odd_dir  # these tables hold rows that the rule fix releases
+    root = new_run_dir(spark, "test-release")
+    J.run_platform(spark, data_dir, root, configured_windows=False)
+    before_silver = LY.read_layer(spark, root, "silver").count()
+    before_dlq = LY.read_layer(spark, root, "silver_dlq").count()
+    want = {r.msg_id for r in MT.silver_dead_letter_replay(spark, data_dir).collect()
+            if r.outcome == "ACCEPTED"}
+    released = {r.msg_id for r in MT.release_silver_dead_letters(spark, data_dir, root).collect()}
+    assert released == want and want
+    assert LY.read_layer(spark, root, "silver").count() == before_silver + len(want)
+    outstanding = MT.outstanding_silver_dead_letters(spark, root)
+    assert outstanding.count() == before_dlq - len(want)
+    assert not ({r.msg_id for r in outstanding.collect()} & want)
+    assert MT.release_silver_dead_letters(spark, data_dir, root).count() == 0  # a second run releases nothing
+    assert LY.read_layer(spark, root, "silver").count() == before_silver + len(want)
