@@ -66,3 +66,15 @@ def test_landing_stream_into_bronze_and_silver(spark, sf_small):
     start_ingest(FD.read_landing(spark, folder, tenant, "drop-1", streaming=True), ctx,
                  f"{root}/_checkpoints/landing", run_minutes=None)
     assert LY.read_layer(spark, root, "bronze").count() == 1
+
+
+def test_negative_run_minutes_is_refused(spark, sf_small):
+    import pytest
+    from sensorflow.plans.chain import LayerChain
+    from sensorflow.streaming.ingest import IngestContext, feed_stream, start_ingest
+    chain = LayerChain(spark, sf_small)
+    folder = tempfile.mkdtemp(prefix="landing-empty-")
+    ctx = IngestContext(chain.tenants, chain.registry, chain.rules, tempfile.mkdtemp(prefix="out-"))
+    with pytest.raises(ValueError):
+        start_ingest(feed_stream(spark, folder), ctx, f"{folder}/_ckpt", run_minutes=-1)
+    assert not spark.streams.active
