@@ -78,3 +78,26 @@ def test_negative_run_minutes_is_refused(spark, sf_small):
     with pytest.raises(ValueError):
         start_ingest(feed_stream(spark, folder), ctx, f"{folder}/_ckpt", run_minutes=-1)
     assert not spark.streams.active
+
+
+def test_positive_run_minutes_stops_the_stream(spark, sf_small):
+    import json
+    import time
+    from sensorflow.plans.chain import LayerChain
+    from sensorflow.session import new_run_dir
+    from sensorflow.sources import layers as LY
+    from sensorflow.streaming.ingest import IngestContext, start_ingest
+    chain = LayerChain(spark, sf_small)
+    folder = tempfile.mkdtemp(prefix="landing-timed-")
+    with open(os.path.join(folder, "a.jsonl"), "w") as f:  # made-up reading of a registered device
+        f.write(json.dumps({"device_id": "sn-0000016", "event_time_utc": "2026-03-02 10:00:00",
+                            "temperature_f": 40.0, "humidity_pct": 50.0, "sensor": "probe",
+                            "serial_number": "SN1"}) + "\n")
+    root = new_run_dir(spark, "test-timed")
+    ctx = IngestContext(chain.tenants, chain.registry, chain.rules, root, stream_name="timed")
+    started = time.time()
+    query = start_ingest(FD.read_landing(spark, folder, "pharma_store_2", "drop-1", streaming=True),
+                         ctx, f"{root}/_checkpoints/timed", run_minutes=0.2, trigger_seconds=1)
+    assert 10 <= time.time() - started < 60
+    assert not query.isActive
+    assert LY.read_layer(spark, root, "bronze").count() == 1
