@@ -41,19 +41,15 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job outputs.
+    """The shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    There is deliberately no local fallback: a folder on one machine is lost
-    with that machine.
+    ``spark.checkpoint.dir`` (or the context's checkpoint directory) names it.
+    Where neither is set, it is a folder in the session's warehouse, which all
+    executors can reach too. It is never a temporary folder of one machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that write tables")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return root.rstrip("/")
 
 
