@@ -11,19 +11,29 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.common import checkpoint, read_corpus, text_key
 
-LEAD = 32  # bytes by which suffixes are partitioned
+UNIT, REACH = 16, 24
+LEAD = UNIT + REACH  # bytes by which suffixes are partitioned
 FACTOR = 0x9E3779B97F4A7C15
 SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def block_hashes(data: np.ndarray) -> np.ndarray:
-    """Hashes of all LEAD bytes in a row."""
+    """Hashes of all LEAD bytes in a row; the upper half of the range is for blocks that repeat their own start.
+
+    Within repeated words many blocks are equal. Such blocks are chosen as
+    anchors only where there is nothing else.
+    """
     h, step, factor = data.astype(np.uint64) + np.uint64(1), 1, FACTOR
-    while step < LEAD:
+    while step < UNIT:
         h = h[:-step] * np.uint64(factor) + h[step:]
         step, factor = step * 2, factor * factor % (1 << 64)
-    h = (h ^ (h >> np.uint64(29))) * SCRAMBLE
-    return h ^ (h >> np.uint64(32))
+    n = len(data) - LEAD + 1
+    again = np.zeros(n, bool)
+    for shift in range(1, REACH + 1):
+        again |= h[:n] == h[shift:n + shift]
+    mixed = h[:n] + h[UNIT:n + UNIT] * np.uint64(FACTOR) + h[REACH:n + REACH] * SCRAMBLE
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * SCRAMBLE
+    return ((mixed ^ (mixed >> np.uint64(32))) >> np.uint64(1)) | (again.astype(np.uint64) << np.uint64(63))
 
 
 def sliding(pick: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
@@ -105,9 +115,9 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, b
     two rows. A row that occurs twice is a copy like any other. A column
     ``repeats`` is replaced.
 
-    1. Suffixes are taken at anchors only, about one in 85 bytes. A string that
+    1. Suffixes are taken at anchors only, about one in 80 bytes. A string that
        occurs twice has the same anchors at each place.
-    2. Anchors whose leading 32 bytes occur once in the corpus are dropped, by a
+    2. Anchors whose leading 40 bytes occur once in the corpus are dropped, by a
        count of hashes.
     3. The remaining suffixes are range-partitioned by their leading bytes; Spark
        samples the splitters. Suffixes that begin alike are thus in one partition.
@@ -126,14 +136,18 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, b
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            for k1, k2, text, places in texts.itertuples(index=False):
+            lead, near, ends = [], [], []
+            for text, places in zip(texts["text"], texts["places"]):
                 data = text.encode()
                 padded = bytes(back) + data + bytes(length)
-                at = np.asarray(places)
-                yield pd.DataFrame({
-                    "lead": [data[p:p + LEAD] for p in at], "k1": k1, "k2": k2, "at": at,
-                    "before": np.minimum(at, back), "after": np.minimum(len(data) - at, length),
-                    "near": [padded[p:p + back + length] for p in at]})
+                lead += [data[p:p + LEAD] for p in places]
+                near += [padded[p:p + back + length] for p in places]
+                ends.append(len(data))
+            counts = texts["places"].map(len)
+            at = np.concatenate([*texts["places"], np.zeros(0, int)]).astype(int)
+            yield pd.DataFrame({"lead": lead, "k1": np.repeat(texts["k1"].to_numpy(), counts), "k2": np.repeat(texts["k2"].to_numpy(), counts),
+                                "at": at, "before": np.minimum(at, back),
+                                "after": np.minimum(np.repeat(np.array(ends, int), counts) - at, length), "near": near})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -172,18 +186,19 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, b
     twice = places.groupBy("lead").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("lead")
     places = places.join(twice, "lead", "left_semi").groupBy("k1", "k2").agg(F.collect_set("at").alias("places"))
 
-    texts = (docs.select(k1.alias("k1"), k2.alias("k2"), F.col(text_col).alias("text")).join(places, ["k1", "k2"])
-             .groupBy("k1", "k2").agg(F.first("text").alias("text"), F.first("places").alias("places")))
+    # The rows are shuffled once and serve both as the source of suffixes and for the cut.
+    rows = docs.select(F.struct("*").alias("row"), k1.alias("k1"), k2.alias("k2"))
+    texts = (rows.join(places, ["k1", "k2"]).groupBy("k1", "k2").agg(F.first("row").alias("row"), F.first("places").alias("places"))
+             .select("k1", "k2", F.col("row")[text_col].alias("text"), "places"))
     sorted_suffixes = (texts.mapInPandas(
         suffixes, "lead binary, k1 long, k2 long, at int, before int, after int, near binary")
         .repartitionByRange("lead").sortWithinPartitions("lead"))
-    spans = checkpoint(sorted_suffixes.mapInPandas(compare, "k1 long, k2 long, start int, stop int")
-                       .groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+    spans = (sorted_suffixes.mapInPandas(compare, "k1 long, k2 long, start int, stop int")
+             .groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 
-    return (docs.select(F.struct("*").dropFields("repeats").alias("row"), k1.alias("k1"), k2.alias("k2"))
-            .join(copies, ["k1", "k2"]).join(spans, ["k1", "k2"], "left")
-            .withColumn("repeats", remove(F.col("row")[text_col], F.col("spans"), F.col("copies")))
-            .select("row.*", "repeats"))
+    return (rows.join(copies, ["k1", "k2"]).join(spans, ["k1", "k2"], "left")
+            .select(F.col("row").dropFields("repeats").alias("kept_row"), remove(F.col("row")[text_col], F.col("spans"), F.col("copies")).alias("r"))
+            .select("kept_row.*", F.col("r").alias("repeats")))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
