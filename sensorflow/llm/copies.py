@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.common import checkpoint, read_corpus
+from sensorflow.llm.common import checkpoint, read_corpus, small_side
 from sensorflow.llm.graph import components
 
 SHINGLE = 5
@@ -157,34 +157,30 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
         F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("version"), signature(F.col(text_col)).alias("s"))
         .select("id", "version", "s.*"))
-    nodes = checkpoint(signed.groupBy("node").agg(F.min("id").alias("id")))
-    banded = checkpoint(signed.select("node", "id", "bits", F.explode("bands").alias("bucket"))
-                        .join(nodes.select(F.col("node").alias("n"), F.col("id").alias("i")),
-                              (F.col("node") == F.col("n")) & (F.col("id") == F.col("i")))
-                        .select("bucket", "node", "bits"))
+    nodes = checkpoint(signed.groupBy("node").agg(F.min("id").alias("id"), F.first("bits").alias("bits")))
+    banded = checkpoint(signed.select(F.explode("bands").alias("bucket"), "node").distinct())
 
     def linked(pairs: DataFrame) -> DataFrame:
-        bags = signed.join(nodes, ["node", "id"]).select("node", "bag")
-        pairs = pairs.distinct()
+        pairs = checkpoint(pairs.distinct())
+        ends = checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "id"), "node"))
+        bags = signed.select("node", "id", "bag").join(small_side(ends), ["node", "id"]).dropDuplicates(["node"])
         with_bags = (pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
                      .join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b"))
         return checkpoint(with_bags.where(similarity(F.col("bag_a"), F.col("bag_b")) >= threshold).select("a", "b"))
 
     leaders = (banded.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("node", "bucket").alias("order"), "node", "bits")).alias("first"),
-        F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("low < high").select(F.col("bucket").alias("k"), F.col("first.node").alias("b"), F.col("first.bits").alias("bits_b")))
-    links = linked(banded.join(leaders, F.col("bucket") == F.col("k"))
-                   .where((F.col("node") != F.col("b")) & _alike("bits", "bits_b", least))
-                   .select(F.col("node").alias("a"), "b"))
+        F.min_by("node", F.xxhash64("node", "bucket")).alias("b"), F.min("node").alias("low"), F.max("node").alias("high"))
+        .where("low < high").select(F.col("bucket").alias("k"), "b"))
+    links = linked(banded.join(leaders, F.col("bucket") == F.col("k")).where("node <> b").select(F.col("node").alias("a"), "b"))
     joined = components(links)
 
     parted = (banded.join(joined, "node", "left")
-              .select("bucket", "node", "bits", F.coalesce("component", "node").alias("part")))
+              .select("bucket", "node", F.coalesce("component", "node").alias("part")))
     mixed = (parted.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
              .where("parts > 1").select(F.col("bucket").alias("k"), F.col("main.part").alias("main")))
-    parted = checkpoint(parted.join(mixed, F.col("bucket") == F.col("k")).drop("k"))
+    parted = checkpoint(parted.join(mixed, F.col("bucket") == F.col("k")).drop("k")
+                        .join(nodes.select("node", "bits"), "node"))
     apart = parted.where("part <> main").select(
         F.col("bucket").alias("k"), F.col("node").alias("b"), F.col("bits").alias("bits_b"), F.col("part").alias("part_b"))
     rest = linked(parted.join(apart, (F.col("bucket") == F.col("k")) & (F.col("part") != F.col("part_b"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,15 +70,18 @@ def repeated_windows(near: np.ndarray, before: np.ndarray, after: np.ndarray, le
     back = length - LEAD
     n = len(near)
     far, close = np.full(n, -1), np.full(n, -1)
-    power = np.uint64(pow(FACTOR, length, 1 << 64))
     columns = np.ascontiguousarray(near.T)
-    rolled = np.zeros((len(columns) + 1, n), np.uint64)
-    for i, column in enumerate(columns):
-        rolled[i + 1] = rolled[i] * np.uint64(FACTOR) + column + np.uint64(1)
+    factor, inverse = np.uint64(FACTOR), np.uint64(pow(FACTOR, -1, 1 << 64))
+    first = np.uint64(pow(FACTOR, length - 1, 1 << 64))
+    rolled = np.zeros(n, np.uint64)
+    for column in columns[back:]:
+        rolled = rolled * factor + column
     for distance in range(back + 1):
+        if distance:  # one byte more in front, one less at the end
+            start = back - distance
+            rolled = (rolled - columns[start + length]) * inverse + columns[start] * first
         rows = np.flatnonzero((before >= distance) & (after >= length - distance))
-        start = back - distance
-        strings = (rolled[start + length] - rolled[start] * power)[rows]
+        strings = rolled[rows]
         order = np.argsort(strings)
         same = strings[order[1:]] == strings[order[:-1]]
         twice = np.zeros(len(rows), bool)
@@ -136,27 +140,39 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, b
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            lead, near, ends = [], [], []
+            lead, near, ends, known = [], [], [], []
             for text, places in zip(texts["text"], texts["places"]):
                 data = text.encode()
                 padded = bytes(back) + data + bytes(length)
-                lead += [data[p:p + LEAD] for p in places]
-                near += [padded[p:p + back + length] for p in places]
+                around = [padded[p:p + back + length] for p in places]
+                # In a long run of repeated words, many suffixes have equal surroundings: one stands for all.
+                inside = [back <= p <= len(data) - length for p in places]
+                times = Counter(a for a, i in zip(around, inside) if i)
+                seen: set[bytes] = set()
+                for p, a, i in zip(places, around, inside):
+                    known.append(i and times[a] > 1)
+                    near.append(None if a in seen else a)
+                    lead.append(a[:8] if a in seen else data[p:p + LEAD])
+                    if known[-1]:
+                        seen.add(a)
                 ends.append(len(data))
             counts = texts["places"].map(len)
             at = np.concatenate([*texts["places"], np.zeros(0, int)]).astype(int)
             yield pd.DataFrame({"lead": lead, "k1": np.repeat(texts["k1"].to_numpy(), counts), "k2": np.repeat(texts["k2"].to_numpy(), counts),
                                 "at": at, "before": np.minimum(at, back),
-                                "after": np.minimum(np.repeat(np.array(ends, int), counts) - at, length), "near": near})
+                                "after": np.minimum(np.repeat(np.array(ends, int), counts) - at, length), "near": near, "known": known})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
 
         def spans(rows: pd.DataFrame) -> pd.DataFrame:
+            known = rows[rows["known"]]
+            known = known[["k1", "k2"]].assign(start=known["at"] - back, stop=known["at"] + length)
+            rows = rows[rows["near"].notna()]
             near = np.frombuffer(b"".join(rows["near"]), np.uint8).reshape(len(rows), back + length)
             far, close = repeated_windows(near, rows["before"].to_numpy(), rows["after"].to_numpy(), length)
             rows = rows[["k1", "k2"]].assign(start=rows["at"] - far, stop=rows["at"] - close + length)
-            return rows[far >= 0]
+            return pd.concat([known, rows[far >= 0]])
 
         for rows in batches:
             held.append(rows)
@@ -191,7 +207,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, b
     texts = (rows.join(places, ["k1", "k2"]).groupBy("k1", "k2").agg(F.first("row").alias("row"), F.first("places").alias("places"))
              .select("k1", "k2", F.col("row")[text_col].alias("text"), "places"))
     sorted_suffixes = (texts.mapInPandas(
-        suffixes, "lead binary, k1 long, k2 long, at int, before int, after int, near binary")
+        suffixes, "lead binary, k1 long, k2 long, at int, before int, after int, near binary, known boolean")
         .repartitionByRange("lead").sortWithinPartitions("lead"))
     spans = (sorted_suffixes.mapInPandas(compare, "k1 long, k2 long, start int, stop int")
              .groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
