@@ -28,13 +28,16 @@ def _path(field: str) -> str:
 def strict_object(text: Column) -> Column:
     """The text as a VARIANT when it is one strict JSON object, else null.
 
-    ``try_parse_json`` tolerates text after the closing brace, so the text
-    must also start with ``{`` and end with ``}`` apart from JSON whitespace.
-    Invalid UTF-8 is rejected too.
+    ``try_parse_json`` stops after the first value and ignores what follows. The
+    text is therefore parsed as the first element of an array, with a hash of
+    itself as the second: only for a single complete object does the hash come
+    directly after it and end the array. Invalid UTF-8 is rejected too.
     """
-    shaped = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
-    ok = shaped & F.try_validate_utf8(text).isNotNull()
-    return F.when(ok, F.try_parse_json(text))
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    element = lambda i, kind: F.try_variant_get(parsed, f"$[{i}]", kind)
+    one = is_object(element(0, "variant")) & (element(1, "bigint") == seal) & element(2, "variant").isNull()
+    return F.when(F.try_validate_utf8(text).isNotNull() & one, element(0, "variant"))
 
 
 def field(obj: Column, name: str) -> Column:

@@ -145,7 +145,9 @@ def replay_dead_letters_into_bronze(spark: SparkSession, data_dir: str, root: st
     nothing, since its events are then already in Bronze.
     """
     pipe = LayerChain(spark, data_dir)
-    feed = stored_rejects_as_feed(pipe.tables.dead_letters).drop("old_reason")
+    # Stored rejects and feed messages are numbered separately, so replayed rows get ids of their own.
+    feed = (stored_rejects_as_feed(pipe.tables.dead_letters).drop("old_reason")
+            .withColumn("msg_id", F.xxhash64(F.lit("dead letter"), "msg_id")))
     accepted = B.accepted(B.classify(feed, pipe.tenants, pipe.registry))
     if LY.layer_exists(spark, root, "bronze"):
         held = LY.read_layer(spark, root, "bronze").select("tenant_id", "event_id")

@@ -22,9 +22,9 @@ def _label(df: DataFrame, tenant_id: str, source_system: str, source_id: str | N
             .withColumn("source_id", F.lit(source_id).cast("string")))
 
 
-def broker_message_id(partition: Column, offset: Column) -> Column:
-    """A delivery id from the broker position: unique per (partition, offset)."""
-    return F.xxhash64(partition, offset)
+def broker_message_id(tenant_id: str, source_id: str | None, partition: Column, offset: Column) -> Column:
+    """A delivery id from the broker position, which is unique within a tenant's source only."""
+    return F.xxhash64(F.lit(tenant_id), F.lit(source_id or ""), partition, offset)
 
 
 def from_broker_records(records: DataFrame, tenant_id: str, source_id: str | None,
@@ -34,7 +34,7 @@ def from_broker_records(records: DataFrame, tenant_id: str, source_id: str | Non
     Works on the record shape of Spark's broker sources, in batch or streaming.
     """
     out = records.select(
-        broker_message_id(F.col("partition"), F.col("offset")).alias("msg_id"),
+        broker_message_id(tenant_id, source_id, F.col("partition"), F.col("offset")).alias("msg_id"),
         F.col("partition").cast("int").alias("partition_no"),
         F.col("offset").cast("long").alias("offset_no"),
         F.lit(None).cast("string").alias("file_path"),
