@@ -36,7 +36,7 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[piece]]
     n = len(piece)
     size = 1 << (n - 1).bit_length()
-    none = len(ranks) * size + max(ranks.values()) * size + size
+    none = 1 << 62  # more than any rank and position
     end, before = list(range(1, n + 1)), list(range(-1, n - 1))
     tree = [none] * (2 * size)
     for i in range(n - 1):
