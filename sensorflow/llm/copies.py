@@ -17,6 +17,7 @@ SHINGLE = 5
 BANDS, ROWS = 24, 6  # finds a pair of similarity 0.8 with probability 0.999, one of 0.9 always
 SLOTS = BANDS * ROWS
 PLANES, WORDS = 4, -(-SLOTS // 64)  # four bits of each slot, each kept as a plane of so many longs
+PARITY = 8  # longs of an odd sketch
 NO_ID = (1 << 63) - 1
 GOLDEN = 0x9E3779B97F4A7C15
 
@@ -86,11 +87,21 @@ def bag_minhash(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return slots
 
 
-def describe(text: str | None) -> tuple[int, list[int], list[int], bytes]:
-    """A text's node number, band keys, four bits of each slot, and its bag as sorted 32-bit hashes."""
+def odd_sketch(elements: np.ndarray) -> list[int]:
+    """For each of 64 * PARITY cells, whether an odd number of elements falls there.
+
+    An element that only one of two sets has changes one cell at most, so the
+    cells that differ are never more than the elements that do.
+    """
+    odd = np.bincount(elements % (64 * PARITY), minlength=64 * PARITY) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64).tolist()
+
+
+def describe(text: str | None) -> tuple[int, list[int], list[int], list[int], int, bytes]:
+    """A text's node number, band keys, four bits of each slot, odd sketch, size, and its bag as sorted 32-bit hashes."""
     keys, counts = shingles(text)
     if not len(keys):
-        return 0, [], [0] * (PLANES * WORDS), b""
+        return 0, [], [0] * (PLANES * WORDS), [0] * PARITY, 0, b""
     # The k-th occurrence of a shingle is an element of its own: the overlap of bags is one of sets.
     repeated = np.repeat(keys, counts)
     number = np.arange(len(repeated)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -100,16 +111,16 @@ def describe(text: str | None) -> tuple[int, list[int], list[int], bytes]:
     bands = mix((slots.reshape(BANDS, ROWS) * FACTORS).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
     planes = np.zeros((PLANES, WORDS * 8), np.uint8)
     planes[:, :SLOTS // 8] = np.packbits((slots >> np.arange(PLANES, dtype=np.uint64)[:, None]) & np.uint64(1) != 0, axis=1)
-    return (node, bands.view(np.int64).tolist(), planes.view(np.int64).ravel().tolist(),
-            np.unique((elements >> np.uint64(32)).astype("<u4")).tobytes())
+    bag = np.unique((elements >> np.uint64(32)).astype("<u4"))
+    return (node, bands.view(np.int64).tolist(), planes.view(np.int64).ravel().tolist(), odd_sketch(bag), len(bag), bag.tobytes())
 
 
 def signature(text: Column) -> Column:
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([describe(t) for t in texts], columns=["node", "bands", "bits", "bag"])
+            yield pd.DataFrame([describe(t) for t in texts], columns=["node", "bands", "bits", "odd", "size", "bag"])
 
-    return F.pandas_udf(sign, "node long, bands array<long>, bits array<long>, bag binary")(text)
+    return F.pandas_udf(sign, "node long, bands array<long>, bits array<long>, odd array<long>, size long, bag binary")(text)
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -135,6 +146,13 @@ def _alike(a: str, b: str, least: int) -> Column:
     return SLOTS - sum(differ[1:], differ[0]) >= least
 
 
+def _may_reach(threshold: float, a: str, b: str) -> Column:
+    """False only for bags whose similarity is surely below ``threshold``: their sizes or odd sketches differ too much."""
+    most = (F.col(f"{a}.size") + F.col(f"{b}.size")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    differ = [F.bit_count(F.col(f"{a}.odd")[i].bitwiseXOR(F.col(f"{b}.odd")[i])) for i in range(PARITY)]
+    return (F.abs(F.col(f"{a}.size") - F.col(f"{b}.size")) <= most) & (sum(differ[1:], differ[0]) <= most)
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """Classes of documents linked by a similarity of at least ``threshold``.
 
@@ -149,7 +167,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     groups. Then the few nodes that are not yet joined to the largest group of
     their bucket are compared with everything there outside their own group, so
     that no link a band finds is lost. Pairs whose signatures differ too much
-    (three standard deviations) are left out before bags are compared in full.
+    (three standard deviations), or whose sizes or odd sketches rule the
+    similarity out, are left out before bags are compared in full.
     """
     expected = threshold + (1 - threshold) / 16
     least = math.floor(SLOTS * expected - 3 * math.sqrt(SLOTS * expected * (1 - expected)))
@@ -157,8 +176,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
         F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("version"), signature(F.col(text_col)).alias("s"))
         .select("id", "version", "s.*"))
-    nodes = checkpoint(signed.groupBy("node").agg(F.min("id").alias("id"), F.first("bits").alias("bits")))
-    banded = checkpoint(signed.select(F.explode("bands").alias("bucket"), "node").distinct())
+    nodes = checkpoint(signed.groupBy("node").agg(F.min("id").alias("id"), F.first(F.struct("bits", "odd", "size")).alias("sketch"),
+                                                   F.first("bands").alias("bands")))
+    banded = nodes.select(F.explode("bands").alias("bucket"), "node")
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = checkpoint(pairs.distinct())
@@ -168,23 +188,25 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      .join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b"))
         return checkpoint(with_bags.where(similarity(F.col("bag_a"), F.col("bag_b")) >= threshold).select("a", "b"))
 
-    leaders = (banded.groupBy("bucket").agg(
+    leaders = checkpoint(banded.groupBy("bucket").agg(
         F.min_by("node", F.xxhash64("node", "bucket")).alias("b"), F.min("node").alias("low"), F.max("node").alias("high"))
         .where("low < high").select(F.col("bucket").alias("k"), "b"))
-    links = linked(banded.join(leaders, F.col("bucket") == F.col("k")).where("node <> b").select(F.col("node").alias("a"), "b"))
+    # Most buckets hold a single node and end here.
+    shared = checkpoint(banded.join(small_side(leaders), F.col("bucket") == F.col("k")).drop("k"))
+    links = linked(shared.where("node <> b").select(F.col("node").alias("a"), "b"))
     joined = components(links)
 
-    parted = (banded.join(joined, "node", "left")
+    parted = (shared.join(joined, "node", "left")
               .select("bucket", "node", F.coalesce("component", "node").alias("part")))
     mixed = (parted.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
              .where("parts > 1").select(F.col("bucket").alias("k"), F.col("main.part").alias("main")))
     parted = checkpoint(parted.join(mixed, F.col("bucket") == F.col("k")).drop("k")
-                        .join(nodes.select("node", "bits"), "node"))
+                        .join(nodes.select("node", "sketch"), "node"))
     apart = parted.where("part <> main").select(
-        F.col("bucket").alias("k"), F.col("node").alias("b"), F.col("bits").alias("bits_b"), F.col("part").alias("part_b"))
+        F.col("bucket").alias("k"), F.col("node").alias("b"), F.col("sketch").alias("sketch_b"), F.col("part").alias("part_b"))
     rest = linked(parted.join(apart, (F.col("bucket") == F.col("k")) & (F.col("part") != F.col("part_b"))
-                              & _alike("bits", "bits_b", least))
+                              & _may_reach(threshold, "sketch", "sketch_b") & _alike("sketch.bits", "sketch_b.bits", least))
                   .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")))
     joined = components(links.union(rest))
 

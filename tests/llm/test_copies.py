@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from sensorflow.llm.copies import bag_minhash, keep_one_copy, mix, near_copies
+from sensorflow.llm.copies import bag_minhash, keep_one_copy, mix, near_copies, odd_sketch
 
 
 def bag(text):
@@ -60,3 +60,13 @@ def test_repeated_rows_and_missing_ids(spark):
                                   (1, "a second text under the same id as the first")], "doc_id long, text string")
     assert Counter(r.text for r in keep_one_copy(docs).collect()) == Counter({r.text for r in docs.collect()})
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_odd_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 3000):
+        a = np.unique(rng.integers(0, 1 << 32, size, dtype=np.uint32))
+        b = np.unique(np.concatenate([a[size // 3:], rng.integers(0, 1 << 32, size // 4, dtype=np.uint32)]))
+        differ = sum((x ^ y).bit_count() for x, y in zip(*([v & (1 << 64) - 1 for v in odd_sketch(s)] for s in (a, b))))
+        assert differ <= len(np.setxor1d(a, b))
+        assert size < 40 or differ > 0
