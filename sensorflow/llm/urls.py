@@ -39,17 +39,23 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 
 def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Edges (src, dst, n) between hosts: links in the pages, and subdomain to parent and back.
+    """Edges (src, dst, n) between hosts: links in the pages, and each domain to its parent and back.
 
     ``pages`` has host and html; each pair of hosts is one row, however many links it stands for.
+    All domains above a host are nodes, also those without a page, so that the hosts of a site
+    are linked through them. Top-level domains are none, as they would join unrelated sites.
     """
     target, _ = host_and_path(F.col("link"))
     links = (pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), 1)).alias("link"))
              .groupBy(F.col("host").alias("src"), target.alias("dst")).agg(F.count(F.lit(1)).alias("n"))
              .where("src <> dst and src <> '' and dst <> ''"))
-    parent = F.regexp_extract("host", r"^[^.]+\.(.+)$", 1)
-    family = (hosts.select(F.col("host").alias("src"), parent.alias("dst"))
-              .join(hosts.select(F.col("host").alias("dst")), "dst", "left_semi"))
+    labels = F.split("host", r"\.")
+    above = lambda k: F.array_join(F.slice(labels, k, F.size(labels)), ".")
+    # Names of three parts or more; no addresses such as 10.0.0.1, and nothing longer than a host name can be.
+    named = F.when(F.length("host") <= 253, F.col("host").rlike(r"^([^.]+\.){2,}[^.]*[^.0-9:][^.]*$"))
+    steps = F.when(named, F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 2, F.lit(1))),
+                                      lambda k: F.struct(above(k).alias("src"), above(k + 1).alias("dst"))))
+    family = hosts.select(F.inline(steps)).distinct()
     return (links.union(family.select("src", "dst", F.lit(1))).union(family.select("dst", "src", F.lit(1)))
             .groupBy("src", "dst").agg(F.sum("n").alias("n")))
 

@@ -56,6 +56,15 @@ def test_urls(spark):
         ("anet", "/x", None), ("x.net", "", None), ("", "", None), ("", "", None)]
 
 
+def test_trust_and_distrust_reach_other_hosts_of_a_site(spark):
+    rules = [("allow", "a.good.org", "/"), ("block", "a.bad.org", "/")]
+    urls = ["http://a.good.org/", "http://b.good.org/", "http://a.bad.org/", "http://x.b.bad.org/", "http://c.other.org/", "http://10.0.0.1/"]
+    got = {r.judged.host: r.judged for r in judge_urls(spark.createDataFrame([(u, None) for u in urls], "url string, html string"), rules).collect()}
+    assert got["b.good.org"].trust > 0 == got["b.good.org"].distrust and got["b.good.org"].verdict == "allow"
+    assert got["x.b.bad.org"].distrust > 0 == got["x.b.bad.org"].trust and got["x.b.bad.org"].verdict == "block"
+    assert all(got[h].trust == got[h].distrust == 0 for h in ("c.other.org", "10.0.0.1"))
+
+
 def test_secret_features():
     text = 'some words token = "0a1b2c3d4e5f60718293" and alongwordwithoutdigits'
     first, second = findings(text)
