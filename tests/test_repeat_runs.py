@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.json import strict_object
 from sensorflow.functions.times import parse_utc
+from sensorflow.plans import jobs
 from sensorflow.plans.jobs import run_platform
+from sensorflow.plans.maintenance import replay_dead_letters_into_bronze
 from sensorflow.session import new_run_dir
 from sensorflow.sources import feed as FD
 from sensorflow.sources import layers as LY
@@ -34,6 +36,22 @@ def test_later_run_takes_only_new_messages(spark, sf_small):
     assert sorted(stored["silver"] + stored["silver_dlq"]) == sorted(stored["bronze"])
 
 
+def test_later_run_takes_replayed_rows_and_those_of_a_failed_step(spark, sf_small, monkeypatch):
+    root = new_run_dir(spark, "platform")
+
+    def fail(*args):
+        raise OSError("no space left")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "process_silver", fail)
+        with pytest.raises(OSError):
+            run_platform(spark, sf_small, root, configured_windows=False, batch_key="d1")
+    assert replay_dead_letters_into_bronze(spark, sf_small, root).count() > 0
+    run_platform(spark, sf_small, root, configured_windows=False, batch_key="d2")
+    ids = lambda layer: [tuple(r) for r in LY.read_layer(spark, root, layer).select("tenant_id", "msg_id").collect()]
+    assert sorted(ids("silver") + ids("silver_dlq")) == sorted(ids("bronze"))
+
+
 @pytest.mark.parametrize("body, valid", [
     ('{"a": 1}', True), (' \n{"a": {"b": [1, 2]}}\t', True), ("{}", True),
     ('{"a": 1} {"b": 2}', False), ('{"a": 1}, {"b": 2}', False), ('{"a": 1}}', False), ('{"a": 1} junk}', False),
