@@ -9,6 +9,10 @@ from sensorflow.llm.common import read_corpus
 
 # Notices by which the common licenses are declared in a text.
 TEMPLATES = {
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3",
+                "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License, or (at your option) any later version"],
+    "All rights reserved": ["All rights reserved"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -16,10 +20,23 @@ TEMPLATES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
                      "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
+                     "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "Released under CC0 1.0", "CC0 1.0 Universal",
+                "has waived all copyright and related or neighboring rights to"],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+                "either version 2 of the License, or (at your option) any later version"],
     "GPL-3.0": ["licensed under the GNU General Public License, version 3",
                 "it under the terms of the GNU General Public License as published by the Free Software Foundation, "
                 "either version 3 of the License, or (at your option) any later version"],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "LGPL-2.1": ["licensed under the GNU Lesser General Public License, version 2.1",
+                "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                "either version 2.1 of the License, or (at your option) any later version"],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3",
+                "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License, or (at your option) any later version"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"],
@@ -30,10 +47,15 @@ HASHES = 32  # bands of one hash each: a similarity of 1/4 collides with probabi
 NOT_WORD = r"[^\p{L}\p{N}]+"
 
 
+def fold_words(text: Column) -> Column:
+    """The words in lower case, parted by one space."""
+    return F.btrim(F.regexp_replace(F.lower(text), NOT_WORD, " "))
+
+
 def add_shingles(df: DataFrame, text_col: str, out: str) -> DataFrame:
     """Replace the text by hashes of all five words in a row, in lower case; none for shorter texts."""
     word = lambda i, k: F.get("_words", i + k)
-    return (df.withColumn("_words", F.split(F.btrim(F.regexp_replace(F.lower(text_col), NOT_WORD, " ")), " "))
+    return (df.withColumn("_words", F.split(fold_words(F.col(text_col)), " "))
             .withColumn("_last", F.size("_words") - SHINGLE).drop(text_col)
             .withColumn(out, F.when(F.col("_last") >= 0, F.transform(
                 F.sequence(F.lit(0), F.greatest("_last", F.lit(0))),
@@ -46,6 +68,16 @@ def minhash(hashes: Column) -> Column:
                        lambda k: F.struct(k.alias("k"), F.array_min(F.transform(hashes, lambda h: F.xxhash64(k, h))).alias("v")))
 
 
+def short_notices(docs: DataFrame, notices: list[tuple[str, str]], id_col: str) -> DataFrame:
+    """Notices (license, text) of fewer words than a shingle has: all their words in a row, or nothing."""
+    words = docs.sparkSession.createDataFrame(notices, "license string, text string").select("license", fold_words(F.col("text")).alias("words"))
+    short = [r for r in words.collect() if r.words and len(r.words.split(" ")) < SHINGLE]
+    found = F.array(*[F.when(F.col("words").contains(f" {r.words} "), r.license) for r in short]).cast("array<string>")
+    return (docs.select(id_col, F.concat(F.lit(" "), fold_words(F.col("text")), F.lit(" ")).alias("words"))
+            .select(id_col, F.explode_outer(found).alias("license")).where("license is not null")
+            .select(id_col, "license", F.lit(1.0).alias("containment")))
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, id_col: str = "doc_id",
                   text_col: str = "text", containment: float = 0.8) -> DataFrame:
     """The licenses declared in each document: rows (id, license, containment), one per license found.
@@ -56,7 +88,11 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     long and start every c, so that a notice lies in one as a whole and makes up
     a quarter of it at least. MinHash bands then retrieve the notices to compare
     a window with. Windows that share no shingle with any notice cannot match
-    and are dropped before they are hashed. Null and short texts declare nothing.
+    and are dropped before they are hashed. Notices of under five words are found
+    as a whole. Null and empty texts declare nothing.
+
+    Some notices differ in a word or two, such as a version. Of the shingles that
+    tell a notice from a similar one of another license, half must be there too.
     """
     spark = docs.sparkSession
     notices = [(name, text) for name, texts in templates.items() for text in texts]
@@ -65,11 +101,15 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     rows = known.collect()  # the given templates, not data
     wanted = sorted({h for r in rows for h in r.notice})
     classes = sorted({1 << (len(r.notice) - 1).bit_length() for r in rows})
+    telling = lambda r: [sorted(set(r.notice) - set(o.notice)) for o in rows
+                         if o.license != r.license and set(r.notice) & set(o.notice) and set(r.notice) - set(o.notice)]
     signed = spark.createDataFrame(
-        [(r.license, r.notice, 1 << (len(r.notice) - 1).bit_length()) for r in rows],
-        "license string, notice array<long>, size int").select("license", "notice", "size", F.inline(minhash(F.col("notice"))))
+        [(r.license, r.notice, telling(r), 1 << (len(r.notice) - 1).bit_length()) for r in rows],
+        "license string, notice array<long>, telling array<array<long>>, size int").select(
+            "license", "notice", "telling", "size", F.inline(minhash(F.col("notice"))))
 
-    hit = (add_shingles(docs.select(F.col(id_col), F.col(text_col).alias("text")), "text", "hashes")
+    texts = docs.select(F.col(id_col), F.col(text_col).alias("text"))
+    hit = (add_shingles(texts, "text", "hashes")
            .withColumn("at", F.filter(F.transform("hashes", lambda h, i: F.when(h.isin(wanted), i)), F.isnotnull)))
     # An outer explode, as Spark would test an inner one's array before it and compute the words again for each shingle.
     place = lambda i, size, back: F.struct(
@@ -81,7 +121,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     share = F.size(F.array_intersect("notice", "window")) / F.size("notice")
     return (windows.select(id_col, "size", "window", F.inline(minhash(F.col("window"))))
             .join(F.broadcast(signed), ["size", "k", "v"])
+            .where(F.forall("telling", lambda t: 2 * F.size(F.array_intersect(t, "window")) >= F.size(t)))
             .select(id_col, "license", share.alias("containment")).where(F.col("containment") >= containment)
+            .union(short_notices(texts, notices, id_col))
             .groupBy(id_col, "license").agg(F.max("containment").alias("containment")))
 
 

@@ -48,6 +48,18 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license) for r in got} == {(0, "MIT"), (1, "CC-BY-NC-4.0")}
 
 
+def test_short_notices_and_similar_licenses(spark):
+    gnu = ("it under the terms of the GNU {} as published by the Free Software Foundation, "
+           "either version {} of the License, or (at your option) any later version.")
+    texts = {"All rights reserved": "(c) A. Writer. ALL rights\nreserved.", "CC0-1.0": "Released under CC0 1.0.",
+             "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.", "GPL-2.0": gnu.format("General Public License", "2"),
+             "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+             "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"), "LGPL-3.0": gnu.format("Lesser General Public License", "3"),
+             "AGPL-3.0": gnu.format("Affero General Public License", "3"), "none": "Overall rights reserved seats"}
+    got = scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == sorted((name, name) for name in texts if name != "none")
+
+
 def test_urls(spark):
     urls = ["HTTPS://A.Example.NET/en/x?q", "http://a.example.net/de/", "http://b.org/fr/", "http://anet/x", "http://x.net", None, "no url"]
     got = {r.url: r.judged for r in judge_urls(spark.createDataFrame([(u, None) for u in urls], "url string, html string")).collect()}
