@@ -21,6 +21,7 @@ WINDOW = 5
 FEATURES = {"word_length": 0.08, "symbols": 0.1, "capitals": 0.05, "repeats": 0.1}
 D = len(FEATURES)
 PAIRS = [(i, j) for i in range(D) for j in range(i, D)]
+EVERY = "[]"  # the group of all texts
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -106,12 +107,13 @@ def fit_groups(stats: DataFrame, share: float = 0.75, steps: int = 12, min_rows:
     its rows that is closest to the present estimate and estimates anew from
     them, until no determinant falls any more. A step is one aggregation over
     all rows, into sums by group and distance class: at most some hundred rows
-    for a group, whatever its size. Groups under ``min_rows`` rows have no estimate.
+    for a group, whatever its size. Groups under ``min_rows`` rows have no estimate,
+    except for the group of all texts.
     """
     quartiles = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(D)]
     floor = list(FEATURES.values())
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(floor[i])) for i in range(D)]
-    fitted = (stats.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), *quartiles).where(F.col("n") >= min_rows)
+    fitted = (stats.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), *quartiles).where((F.col("n") >= min_rows) | (F.col("grp") == EVERY))
               .select("grp", F.array(*[F.col(f"q{i}")[1] for i in range(D)]).alias("center"),
                       F.array(*[1 / spread[i] ** 2 if i == j else F.lit(0.0) for i, j in PAIRS]).alias("inverse"),
                       F.lit(float("inf")).alias("logdet")))
@@ -142,14 +144,14 @@ def _groups(docs: DataFrame, lang: str, source: str) -> tuple[Column, Column]:
 
 
 def learn(counted: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """Estimates for every language and source, and for every language as a whole.
+    """Estimates for every language and source, for every language as a whole, and for all texts.
 
     ``counted`` has the struct column ``quality`` of :func:`count_text`. Texts
     that fail the fixed limits take no part.
     """
     own, whole = _groups(counted, lang_col, source_col)
     stats = (counted.where(~base_failed(F.col("quality.n_words"), F.col("quality.n_repeat_words")))
-             .select(F.explode(F.array(own, whole)).alias("grp"),
+             .select(F.explode(F.array(own, whole, F.lit(EVERY))).alias("grp"),
                      *[x.alias(f"x{i}") for i, x in enumerate(features("quality"))]))
     return fit_groups(checkpoint(stats))
 
@@ -159,19 +161,21 @@ def judge(counted: DataFrame, groups: DataFrame, limit: float = 5.0, lang_col: s
     """Add to the struct column ``quality`` the fields ``base_failed``, ``distance`` and ``kept``.
 
     The distance is the Mahalanobis distance from the text's language and
-    source, or from its language where the source has too few texts. A short
+    source, from its language where the source has too few texts, or from all
+    texts where the language has too few as well. A short
     text says less about its kind, so its distance is reduced by the root of
-    n / (n + 50) for n words. Texts beyond ``limit`` are rejected. Without any
-    estimate, the fixed limits decide alone.
+    n / (n + 50) for n words. Texts beyond ``limit`` are rejected.
     """
     own, whole = _groups(counted, lang_col, source_col)
     side = lambda name: small_side(groups).select(F.col("grp").alias(f"{name}_grp"), F.struct("center", "inverse").alias(name))
+    every = groups.where(F.col("grp") == EVERY).select(F.col("grp").alias("every_grp"), F.struct("center", "inverse").alias("every"))
     n = F.col("row.quality.n_words")
-    fit = F.coalesce("own", "whole")
+    fit = F.coalesce("own", "whole", "every")
     failed = base_failed(n, F.col("row.quality.n_repeat_words"))
-    return (counted.select(F.struct("*").alias("row"), own.alias("a"), whole.alias("b"))
+    return (counted.select(F.struct("*").alias("row"), own.alias("a"), whole.alias("b"), F.lit(EVERY).alias("c"))
             .join(side("own"), F.col("a") == F.col("own_grp"), "left")
             .join(side("whole"), F.col("b") == F.col("whole_grp"), "left")
+            .join(F.broadcast(every), F.col("c") == F.col("every_grp"), "left")
             .select("row", fit["center"].alias("center"), fit["inverse"].alias("inverse"),
                     *[x.alias(f"x{i}") for i, x in enumerate(features("row.quality"))])
             .withColumn("distance", F.sqrt(_distance("center", "inverse") * n / (n + 50)))

@@ -28,6 +28,15 @@ def test_outliers_of_a_source_are_rejected(spark):
     assert not kept & {900, 901} and 902 in kept and len(kept) > 295
 
 
+def test_texts_of_rare_languages_are_judged(spark):
+    rng = random.Random(3)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(80))
+    rows = [(i, prose(), f"l{i % 5}", "s") for i in range(100)]
+    rows.append((900, " ".join("#" + w + "$" for w in prose().split()), "l1", "s"))
+    got = screen(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).select("doc_id", "quality.*").collect()
+    assert [r.doc_id for r in got if not r.kept] == [900] and all(r.distance is not None for r in got)
+
+
 def test_passages_with_few_edits(spark):
     index = PassageIndex([7], [PASSAGE], 0.05, 40)
     edited = PASSAGE.upper().replace("LAZY", "LAZZY").replace("FIVE", "FIXE")
