@@ -26,6 +26,19 @@ HINTS = {
     "card": r"(?i)\b(card|credit|visa|mastercard|payment|account)\b",
     "phone": r"(?i)\b(phone|tel|telephone|call|mobile|fax|contact)\b",
 }
+# Given names that are common in the corpus languages; with a family name after it, one is a person's name.
+NAMES = ("James Mary John Patricia Robert Jennifer Michael Linda David Elizabeth William Barbara Richard Susan Thomas Sarah "
+         "Pierre Marie Jean Nathalie Philippe Isabelle Nicolas Camille Hans Ursula Peter Sabine Wolfgang Petra Stefan Claudia "
+         "Antonio Carmen Manuel Ana Francisco Isabel Carlos Pilar").split()
+HINTS["name"] = ""  # the list itself announces them
+# What the lists and the context propose beyond the plain patterns: digits after a phone word, written-out addresses, listed names.
+PROPOSALS = {
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[\x20(\[](?i:at)[\x20)\]]\x20?[A-Za-z0-9-]++"
+             r"(?:\x20?[\x20(\[](?i:dot)[\x20)\]]\x20?[A-Za-z0-9-]++)++",
+    "phone": r"(?=[0-9(])(?<=\b(?i:phone|tel|telephone|call|mobile|fax|contact)\b[^0-9+(\n]{0,10})"
+             r"(?![0-9]++(?:\.[0-9]++){3})[0-9(][0-9\x20()/.-]{4,}[0-9]",
+    "name": rf"\b(?:{'|'.join(NAMES)})(?:\x20\p{{Lu}}\.)?(?:\x20\p{{Lu}}[\p{{L}}'-]++){{1,3}}",
+}
 CONTEXT = 40
 VOTES = ["v_regex", "v_gazetteer", "v_context"]
 
@@ -41,7 +54,7 @@ def _luhn(digits: Column) -> Column:
 
 def _valid(kind: str, match: Column) -> Column:
     digits = F.regexp_replace(match, "[^0-9]", "")
-    if kind == "email":
+    if kind in ("email", "name"):
         return F.lit(True)
     if kind == "ip":
         small = lambda p: F.regexp_replace(p, "^0+(?=.)", "").rlike("^(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$")
@@ -51,10 +64,9 @@ def _valid(kind: str, match: Column) -> Column:
     return F.length(digits).between(9, 15)
 
 
-def _candidates(kind: str, parts: str) -> Column:
-    """Matches of one kind as structs (start, rank, kind, stop, votes), from the text cut at their borders."""
-    rank = list(PATTERNS).index(kind)
-    shape = f"array<struct<start: int, rank: int, kind: string, stop: int, {', '.join(v + ': boolean' for v in VOTES)}>>"
+def _candidates(kind: str, parts: str, rank: int) -> Column:
+    """Matches of one kind as structs (start, rank, kind, stop, votes, plain), from the text cut at their borders."""
+    shape = f"array<struct<start: int, rank: int, kind: string, stop: int, {', '.join(v + ': boolean' for v in VOTES)}, plain: boolean>>"
 
     def step(seen: Column, part: Column) -> Column:
         before, after = F.get(parts, seen["i"] - 1), F.get(parts, seen["i"] + 1)
@@ -63,7 +75,7 @@ def _candidates(kind: str, parts: str) -> Column:
         alone = ~F.right(before, F.lit(1)).rlike(r"[\p{L}\p{N}_]") & ~F.left(after, F.lit(1)).rlike(r"[\p{L}\p{N}_]")
         found = F.struct(seen["at"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), stop.alias("stop"),
                          _valid(kind, part).alias("v_regex"), F.right(before, F.lit(CONTEXT)).rlike(HINTS[kind]).alias("v_gazetteer"),
-                         alone.alias("v_context"))
+                         alone.alias("v_context"), F.lit(rank < len(PATTERNS)).alias("plain"))
         return F.struct(stop.alias("at"), (seen["i"] + 1).alias("i"),
                         F.when(seen["i"] % 2 == 1, F.concat(seen["all"], F.array(found))).otherwise(seen["all"]).alias("all"))
 
@@ -72,18 +84,18 @@ def _candidates(kind: str, parts: str) -> Column:
 
 
 def find_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Replace the text by the array ``candidates``: matches of all patterns, with the votes of three labelers.
+    """Replace the text by the array ``candidates``: matches of all patterns and proposals, with the votes of three labelers.
 
     ``v_regex``: the match passes its kind's checks; ``v_gazetteer``: a word that
     announces the kind stands shortly before; ``v_context``: it is no part of a
-    longer token. Positions are code points. A null text has none.
+    longer token. ``plain`` tells the patterns' matches from proposals. Positions are code points. A null text has none.
     """
-    kinds = list(PATTERNS)
+    sources = [*PATTERNS.items(), *PROPOSALS.items()]
     clean = F.replace(F.coalesce(text_col, F.lit("")), F.lit(MARK), F.lit(OTHER))
     cut = docs.withColumn("_clean", clean).drop(text_col)
-    cut = cut.select("*", *[F.split(F.regexp_replace("_clean", PATTERNS[k], f"{MARK}$0{MARK}"), MARK).alias(f"_{k}") for k in kinds])
-    return cut.withColumn("candidates", F.array_sort(F.concat(*[_candidates(k, f"_{k}") for k in kinds]))).drop(
-        "_clean", *[f"_{k}" for k in kinds])
+    cut = cut.select("*", *[F.split(F.regexp_replace("_clean", p, f"{MARK}$0{MARK}"), MARK).alias(f"_{i}") for i, (_, p) in enumerate(sources)])
+    return cut.withColumn("candidates", F.array_sort(F.concat(*[_candidates(k, f"_{i}", i) for i, (k, _) in enumerate(sources)]))).drop(
+        "_clean", *[f"_{i}" for i in range(len(sources))])
 
 
 def estimate_reliability(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +137,7 @@ def learn_spans(found: DataFrame) -> dict[str, list[float]]:
                            .groupBy("c.kind", *[f"c.{v}" for v in VOTES], (c.stop - c.start > 12).alias("long"))
                            .count().collect())
     learnt = {}
-    for kind in PATTERNS:
+    for kind in HINTS:
         rows = sorted([r for r in patterns if r["kind"] == kind], key=lambda r: r[1:5])
         if rows:
             votes = np.array([[float(r[v]) for v in VOTES] for r in rows])
@@ -137,7 +149,7 @@ def learn_spans(found: DataFrame) -> dict[str, list[float]]:
 
 
 def classify(found: DataFrame, learnt: dict[str, list[float]], least: float = 0.9) -> DataFrame:
-    """Add ``base``, the candidates that pass their kind's checks, and ``spans``: these and the ones the classifier is sure of."""
+    """Add ``base``, the plain patterns' matches that pass their kind's checks, and ``spans``: these and the ones the classifier is sure of."""
     def sure(c: Column) -> Column:
         chosen = F.lit(False)
         for kind, (constant, *weights, long_) in learnt.items():
@@ -146,8 +158,8 @@ def classify(found: DataFrame, learnt: dict[str, list[float]], least: float = 0.
             chosen = F.when(c["kind"] == kind, score >= float(np.log(least / (1 - least)))).otherwise(chosen)
         return chosen
 
-    return (found.withColumn("base", F.filter("candidates", lambda c: c["v_regex"]))
-            .withColumn("spans", F.filter("candidates", lambda c: c["v_regex"] | sure(c))))
+    return (found.withColumn("base", F.filter("candidates", lambda c: c["plain"] & c["v_regex"]))
+            .withColumn("spans", F.filter("candidates", lambda c: (c["plain"] & c["v_regex"]) | sure(c))))
 
 
 def _listed(spans: str) -> Column:
