@@ -17,6 +17,9 @@ from sensorflow.llm.common import checkpoint, read_corpus
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=-]{16,}")
 HINT = re.compile(r"(?i)(key|token|secret|passw|auth|credential|bearer)")
+# What is assigned to a credential's name or stands in quotes after it. Only the name is consumed, as the value may be a name itself.
+VALUE = re.compile(HINT.pattern + r"""(?=[\w.-]{0,40}(?:(?:["'\]]{0,2}\s{0,5}[=:]+>?\s{0,5}|\s{1,5})(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)')"""
+                   r"""|["'\]]{0,2}\s{0,5}[=:]+>?\s{0,5}([^\s"'=:>;,&][^\s"';,&]*)))""")
 FEATURES = ["length", "digits", "turns", "variety", "known", "path", "hint", "assigned"]
 CONTEXT = 40
 
@@ -25,8 +28,22 @@ def _kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
 
+def places(text: str) -> dict[tuple[int, int], bool]:
+    """Start and end of all candidates, and whether each is the value of a credential's name.
+
+    A long string that overlaps such a value is the same finding, unless the value is a text of several words.
+    """
+    values = {m.span(m.lastindex) for m in VALUE.finditer(text)}
+    covered = bytearray(len(text)) if values else b""
+    for a, b in values:
+        if not re.search(r"\s", text[a:b]):
+            covered[a:b] = b"\1" * (b - a)
+    strings = {m.span() for m in CANDIDATE.finditer(text) if 1 not in covered[m.start():m.end()]}
+    return {span: span in values for span in sorted(values | strings)}
+
+
 def findings(text: str | None) -> list[dict]:
-    """All long unbroken strings of a whole text, with the features the forest uses.
+    """All long unbroken strings of a whole text and all values of credentials' names, with the features the forest uses.
 
     ``turns`` is the share of neighbouring characters of different kinds,
     ``known`` the share of the string's three-letter parts that the text's other
@@ -34,24 +51,24 @@ def findings(text: str | None) -> list[dict]:
     ``assigned`` whether it is a quoted or assigned value.
     """
     text = text or ""
-    matches = list(CANDIDATE.finditer(text))
+    matches = places(text)
     if not matches:
         return []
     low = text.lower()
     parts = Counter(low[i:i + 3] for i in range(len(low) - 2))
     own: Counter = Counter()
-    for m in matches:
-        own.update(low[i:i + 3] for i in range(m.start(), m.end() - 2))
+    for start, stop in matches:
+        own.update(low[i:i + 3] for i in range(start, stop - 2))
     out = []
-    for m in matches:
-        s, before = m[0], text[max(0, m.start() - CONTEXT):m.start()]
+    for (start, stop), named in matches.items():
+        s, before = text[start:stop], text[max(0, start - CONTEXT):start]
         kinds = [_kind(c) for c in s]
-        trigrams = [low[i:i + 3] for i in range(m.start(), m.end() - 2)]
+        trigrams = [low[i:i + 3] for i in range(start, stop - 2)]
         out.append({
-            "start": m.start(), "stop": m.end(), "length": float(min(len(s), 200)), "digits": kinds.count(0) / len(s),
-            "turns": sum(a != b for a, b in zip(kinds, kinds[1:])) / (len(s) - 1), "variety": len(set(s)) / min(len(s), 64),
-            "known": sum(parts[t] > own[t] for t in trigrams) / len(trigrams), "path": float(s.count("/") > 1),
-            "hint": float(bool(HINT.search(before))), "assigned": float(bool(re.search(r"""[=:]\s*["']?$""", before)))})
+            "start": start, "stop": stop, "length": float(min(len(s), 200)), "digits": kinds.count(0) / len(s),
+            "turns": sum(a != b for a, b in zip(kinds, kinds[1:])) / max(len(s) - 1, 1), "variety": len(set(s)) / min(len(s), 64),
+            "known": sum(parts[t] > own[t] for t in trigrams) / max(len(trigrams), 1), "path": float(s.count("/") > 1),
+            "hint": float(named or bool(HINT.search(before))), "assigned": float(named or bool(re.search(r"""[=:]\s*["']?$""", before)))})
     return out
 
 
@@ -66,10 +83,11 @@ def find_strings(text: Column) -> Column:
 
 def provisional_labels(found: DataFrame) -> DataFrame:
     """Label clear cases where no reviewed findings exist: 1 for mixed values assigned to a credential's name, 0 for
-    plain words, numbers and paths that are not. The rest stays without a label and out of training."""
+    plain words, numbers and paths that are not, and for words that the text also has elsewhere. The rest stays without a label and out of training."""
     secret = (F.col("hint") + F.col("assigned") == 2) & (F.col("digits") > 0) & (F.col("digits") < 1)
     plain = (F.col("assigned") == 0) & (F.col("digits").isin(0.0, 1.0) | (F.col("path") == 1))
-    return found.withColumn("label", F.when(secret, 1.0).when(plain, 0.0)).where("label is not null")
+    word = (F.col("digits") == 0) & (F.col("turns") == 0) & (F.col("known") == 1)
+    return found.withColumn("label", F.when(secret, 1.0).when(plain | word, 0.0)).where("label is not null")
 
 
 def train_forest(labelled: DataFrame, max_rows: int = 20_000, trees: int = 30, seed: int = 7) -> RandomForestClassificationModel | None:

@@ -86,6 +86,14 @@ def test_trust_and_distrust_reach_other_hosts_of_a_site(spark):
     assert all(got[h].trust == got[h].distrust == 0 for h in ("c.other.org", "10.0.0.1"))
 
 
+def test_short_and_punctuated_values_are_candidates():
+    # Credentials made up for the test.
+    texts = {'password = "S3cure!pass9"': "S3cure!pass9", 'DB_PASSWORD="Winter2024"': "Winter2024", "api_key: x9$": "x9$",
+             "{'token': 'a b'}": "a b", "API_KEY=0a1b2c3d4e5f60718293": "0a1b2c3d4e5f60718293"}
+    assert {t: [t[f["start"]:f["stop"]] for f in findings(t)] for t in texts} == {t: [v] for t, v in texts.items()}
+    assert findings("the key to it") == []
+
+
 def test_secret_features():
     text = 'some words token = "0a1b2c3d4e5f60718293" and alongwordwithoutdigits'
     first, second = findings(text)
