@@ -35,20 +35,23 @@ def fold(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return (codes[:-1], at[:-1]) if len(codes) and codes[-1] == SPACE else (codes, at)
 
 
-def qgrams(codes: np.ndarray) -> np.ndarray:
-    """Hashes of all Q characters in a row."""
-    if len(codes) < Q:
+def qgrams(codes: np.ndarray, q: int) -> np.ndarray:
+    """Hashes of all q characters in a row, for a power of two."""
+    if len(codes) < q:
         return np.zeros(0, np.uint64)
     h, step, factor = codes.astype(np.uint64), 1, FACTOR
-    while step < Q:
+    while step < q:
         h = h[:-step] * np.uint64(factor) + h[step:]
         step, factor = step * 2, factor * factor % (1 << 64)
     return (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def edit_budget(length: int, edits: float) -> int:
-    """A share of the passage's length, but never so many that the q-gram count proves nothing."""
-    return max(0, min(int(edits * length), (length - 2 * Q + 1) // Q))
+def gram_length(length: int, edits: float) -> int:
+    """The longest q-grams, up to Q, of which a passage keeps at least one with its whole share of edits."""
+    q = Q
+    while q > 1 and length - q + 1 - q * int(edits * length) < q:
+        q //= 2
+    return q
 
 
 def align(passage: np.ndarray, text: np.ndarray, first: int, width: int) -> tuple[int, int, int]:
@@ -76,15 +79,30 @@ def align(passage: np.ndarray, text: np.ndarray, first: int, width: int) -> tupl
 
 
 class PassageIndex:
-    """The q-grams of a block of passages, with passage and position."""
+    """A block of passages. Short ones need shorter q-grams to be found with their share of edits."""
 
     def __init__(self, ids: list, texts: list[str | None], edits: float, min_chars: int):
-        folded = [(i, fold(t)[0]) for i, t in zip(ids, texts)]
-        self.passages = [(i, codes) for i, codes in folded if len(codes) >= max(min_chars, Q)]
-        grams = [qgrams(codes) for _, codes in self.passages]
+        by_length: dict[int, list[tuple]] = {}
+        for i, codes in ((i, fold(t)[0]) for i, t in zip(ids, texts)):
+            if len(codes) >= max(min_chars, 1):
+                by_length.setdefault(gram_length(len(codes), edits), []).append((i, codes))
+        self.indexes = [GramIndex(passages, edits, q) for q, passages in sorted(by_length.items())]
+
+    def find(self, text: str | None) -> list[dict]:
+        """Passages in a whole text: the best place of each, as code points of the text."""
+        codes, places = fold(text)
+        return [found for index in self.indexes for found in index.find(codes, places)]
+
+
+class GramIndex:
+    """The q-grams of passages (id, folded text), with passage and position."""
+
+    def __init__(self, passages: list[tuple], edits: float, q: int):
+        self.passages, self.q = passages, q
+        grams = [qgrams(codes, q) for _, codes in self.passages]
         lengths = np.array([len(codes) for _, codes in self.passages], np.int64)
-        self.budget = np.array([edit_budget(n, edits) for n in lengths.tolist()], np.int64)
-        self.least = lengths - Q + 1 - Q * self.budget
+        self.budget = np.array([int(edits * n) for n in lengths.tolist()], np.int64)
+        self.least = lengths - q + 1 - q * self.budget
         keys = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -93,16 +111,15 @@ class PassageIndex:
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[(self.keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
 
-    def find(self, text: str | None) -> list[dict]:
-        """Passages in a whole text: the best place of each, as code points of the text.
+    def find(self, codes: np.ndarray, places: np.ndarray) -> list[dict]:
+        """Passages in a whole folded text: the best place of each, as code points of the text.
 
         The q-gram lemma: a passage of n characters with e edits keeps at least
         n - q + 1 - q * e of its q-grams, on diagonals at most e apart. Shared
         q-grams are counted in bands of 2 (e + 1) diagonals that overlap by half,
         so each such place lies in one of them; bands that reach the bound are aligned.
         """
-        codes, places = fold(text)
-        grams = qgrams(codes)
+        grams = qgrams(codes, self.q)
         at = np.flatnonzero(self.seen[(grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
         low = np.searchsorted(self.keys, grams[at])
         count = np.searchsorted(self.keys, grams[at], "right") - low

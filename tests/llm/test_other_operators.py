@@ -51,6 +51,17 @@ def test_passages_with_few_edits(spark):
         assert {r.doc_id: r.n for r in got} == {1: 1, 2: 0, 3: 0}
 
 
+def test_short_passages_with_their_share_of_edits():
+    for length in (40, 46, 60, 80, 100, 109):
+        passage = PASSAGE[:length].strip(" .")
+        edits = int(0.05 * len(passage))
+        edited = list(passage)
+        for k in range(edits):
+            edited[(2 * k + 1) * len(passage) // (2 * edits)] = "0"
+        found = PassageIndex([7], [passage], 0.05, 30).find("before it " + "".join(edited) + " after it")
+        assert [f["edits"] for f in found] == [edits]
+
+
 def test_licenses(spark):
     texts = ["word " * 400 + "RELEASED under the\nMIT license! " + "word " * 9, "Licensed under CC BY-NC 4.0.", "no license here at all", None, ""]
     got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
