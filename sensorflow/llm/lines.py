@@ -44,7 +44,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                   .groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.count("one").alias("docs"))
                   .where(F.col("docs") >= min_docs))
     shared = shared.select(F.col("h1").alias("k1"), F.col("h2").alias("k2"), "first_id")
-    dropped = (keys.join(shared, (F.col("h1") == F.col("k1")) & (F.col("h2") - F.col("k2") == 0)
+    dropped = (keys.join(shared, (F.col("h1") == F.col("k1")) & (F.col("h2").bitwiseXOR(F.col("k2")) == 0)
                          & (F.col("id") > F.col("first_id")))
                .groupBy(F.col("id").alias("drop_id"), F.col("version").alias("drop_version"))
                .agg(F.sort_array(F.collect_set("pos")).alias("at")))

@@ -20,8 +20,8 @@ SIGNS = bytes.maketrans(b"\t.,;:!?\n\x0b\x0c\r", b" " + b"\n" * 10)
 LONGEST = 4
 NO_LANG = "und"
 SIEVE_BITS = 25  # a sieve has so many bits to its size: 4 MB
-FLUSH = 2_000_000  # n-grams that a task holds before it packs them into a filter
-PER_QUOTIENT = 1 << 20
+FLUSH = 1_000_000  # n-grams that a task holds before it packs them into a filter
+PER_QUOTIENT = 1 << 17
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -113,11 +113,12 @@ def sieve(frequent: DataFrame) -> np.ndarray:
             .select("at", F.expr("shiftleft(one, bit)").alias("mask")).groupBy("at").agg(F.bit_or("mask").alias("mask")).toPandas())
     table = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
     table[bits["at"].to_numpy(np.int64)] = bits["mask"].to_numpy(np.int64)
-    return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
+    return table.view(np.uint64)
 
 
 def sifted(table: np.ndarray, place: np.ndarray) -> np.ndarray:
-    return table[(place >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)]
+    cell = place >> np.uint64(64 - SIEVE_BITS)
+    return (table[(cell >> np.uint64(6)).astype(np.int64)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def count_phrases(docs: DataFrame, sizes: tuple[int, ...], seed: int, sieves: list[np.ndarray],
@@ -130,11 +131,11 @@ def count_phrases(docs: DataFrame, sizes: tuple[int, ...], seed: int, sieves: li
     number of words in the corpus, sets how many quotients there are, so that a
     merge stays small however large the corpus is.
     """
-    shared = docs.sparkSession.sparkContext.broadcast([np.packbits(s) for s in sieves])
+    shared = docs.sparkSession.sparkContext.broadcast(sieves)
     quotient_bits = max(4, math.ceil(math.log2(max(1, words) / PER_QUOTIENT + 1)))
 
     def shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = [np.unpackbits(s).view(bool) for s in shared.value]
+        tables = shared.value
         known: dict[str, WordIds] = {}
         held: dict[int, list[list[np.ndarray]]] = {size: [] for size in sizes}
         count = 0

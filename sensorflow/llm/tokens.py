@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
@@ -80,13 +81,14 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class ByteBpe:
     """Encoder and decoder of one vocabulary, as a task uses it.
 
-    Pieces met before are looked up. When ``max_known`` of them are held, the
-    table starts afresh, which bounds memory and changes no result.
+    Pieces met before are looked up. When they take ``max_bytes``, the table
+    starts afresh, which bounds memory and changes no result.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_known: int = 1_000_000):
-        self.ranks, self.max_known = ranks, max_known
+    def __init__(self, ranks: dict[bytes, int], max_bytes: int = 16 << 20):
+        self.ranks, self.max_bytes = ranks, max_bytes
         self.known: dict[str, bytes] = {}
+        self.used = 0
         self.tokens = dict(zip(ranks.values(), ranks.keys()))
         self.pieces = regex.compile(SPLIT_PATTERN).findall
 
@@ -96,26 +98,18 @@ class ByteBpe:
         try:
             return b"".join(map(self.known.__getitem__, pieces))
         except KeyError:
-            if len(self.known) >= self.max_known:
+            if self.used >= self.max_bytes:
                 self.known.clear()
+                self.used = 0
             for piece in set(pieces).difference(self.known):
-                self.known[piece] = np.array(merge_piece(piece.encode(), self.ranks), "<u4").tobytes()
+                self.known[piece] = ids = np.array(merge_piece(piece.encode(), self.ranks), "<u4").tobytes()
+                self.used += getsizeof(piece) + getsizeof(ids) + 100  # with its share of the table
             return b"".join(map(self.known.__getitem__, pieces))
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-_coders: list[ByteBpe] = []
-
-
-def _coder(ranks: dict[bytes, int]) -> ByteBpe:
-    # A Python worker serves many tasks; it keeps the tables of the last vocabulary.
-    if not _coders or _coders[0].ranks is not ranks:
-        _coders[:] = [ByteBpe(ranks)]
-    return _coders[0]
-
-
 def add_tokens(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", out: str = "token_ids") -> DataFrame:
     """Add the column ``out``: each whole text's ids as packed little-endian unsigned 32-bit integers.
 
@@ -130,7 +124,7 @@ def add_tokens(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(shared.value)
+        coder = ByteBpe(shared.value)
         for texts in batches:
             yield texts.map(coder.encode)
 
@@ -143,13 +137,31 @@ def add_texts(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(shared.value)
+        coder = ByteBpe(shared.value)
         for ids in batches:
             yield ids.map(coder.decode)
 
     return docs.withColumn(out, decode(F.col(ids_col)))
 
 
+def add_round_trip(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", out: str = "coded") -> DataFrame:
+    """Add the struct ``out``: a text's packed ``ids`` and the ``bytes`` they decode to, in one pass.
+
+    Equal to :func:`add_tokens` and :func:`add_texts` after each other, with one
+    Python worker for each task instead of two.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.pandas_udf("ids binary, bytes binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = ByteBpe(shared.value)
+        for texts in batches:
+            ids = texts.map(coder.encode)
+            yield pd.DataFrame({"ids": ids, "bytes": ids.map(coder.decode)})
+
+    return docs.withColumn(out, code(F.col(text_col)))
+
+
 def byte_bpe(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document: token count, digest of the ids, digest of the decoded bytes.
 
@@ -157,6 +169,6 @@ def byte_bpe(spark: SparkSession, data_dir: str, ranks_path: str | None = None)
     the environment variable TOKENIZER_DIR names.
     """
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    docs = add_texts(add_tokens(read_corpus(spark, data_dir).select("doc_id", "text"), ranks), ranks)
-    return docs.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = add_round_trip(read_corpus(spark, data_dir).select("doc_id", "text"), ranks)
+    return docs.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.bytes", 256).alias("decoded_sha256"))

@@ -17,6 +17,12 @@ RULES = [
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 ]
+# Names under which anyone can get a domain or a site of their own, besides the top-level domains.
+PUBLIC_ENDINGS = (
+    "co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "edu.au", "co.nz", "co.jp", "ne.jp", "or.jp", "ac.jp",
+    "co.kr", "com.br", "com.mx", "com.ar", "com.cn", "com.hk", "com.sg", "com.tw", "com.tr", "co.in", "co.za", "co.il",
+    "github.io", "gitlab.io", "blogspot.com", "wordpress.com", "tumblr.com", "pages.dev", "netlify.app", "vercel.app", "web.app",
+)
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(https?://[^"'\s>]+)"""
 
 
@@ -38,12 +44,12 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return chosen
 
 
-def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+def host_links(pages: DataFrame, hosts: DataFrame, public_endings: tuple[str, ...] = PUBLIC_ENDINGS) -> DataFrame:
     """Edges (src, dst, n) between hosts: links in the pages, and each domain to its parent and back.
 
     ``pages`` has host and html; each pair of hosts is one row, however many links it stands for.
     All domains above a host are nodes, also those without a page, so that the hosts of a site
-    are linked through them. Top-level domains are none, as they would join unrelated sites.
+    are linked through them. Top-level domains and ``public_endings`` are none, as they would join unrelated sites.
     """
     target, _ = host_and_path(F.col("link"))
     links = (pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), 1)).alias("link"))
@@ -55,18 +61,19 @@ def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     named = F.when(F.length("host") <= 253, F.col("host").rlike(r"^([^.]+\.){2,}[^.]*[^.0-9:][^.]*$"))
     steps = F.when(named, F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 2, F.lit(1))),
                                       lambda k: F.struct(above(k).alias("src"), above(k + 1).alias("dst"))))
-    family = hosts.select(F.inline(steps)).distinct()
+    family = hosts.select(F.inline(steps)).where(~F.col("dst").isin(*public_endings) & ~F.col("src").isin(*public_endings)).distinct()
     return (links.union(family.select("src", "dst", F.lit(1))).union(family.select("dst", "src", F.lit(1)))
             .groupBy("src", "dst").agg(F.sum("n").alias("n")))
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
+def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, settled: float = 0.01) -> DataFrame:
     """Trust and distrust of each host: personalised PageRank from ``seeds`` (host, trust, distrust).
 
     Trust follows the links from trusted hosts. Distrust follows them backwards,
     as a host that links to blocked ones is suspect itself. Both start from
     seeds that sum to one. Each round is a join and a sum over edges, written
-    to the checkpoint folder; the ranks are never gathered.
+    to the checkpoint folder; the ranks are never gathered. Rounds go on until
+    all changes of a round together are below ``settled``.
     """
     both = (edges.select(F.lit("trust").alias("kind"), "src", "dst", "n")
             .union(edges.select(F.lit("distrust"), F.col("dst"), F.col("src"), "n")))
@@ -77,18 +84,22 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damping:
         F.lit("trust"), F.col("trust").cast("double"), F.lit("distrust"), F.col("distrust").cast("double"))).alias("kind", "seed"))
     sums = start.groupBy("kind").agg(F.sum("seed").alias("total")).where("total > 0")
     start = checkpoint(start.where("seed > 0").join(sums, "kind").select("kind", "host", (F.col("seed") / F.col("total")).alias("rank")))
-    ranks = start
-    for _ in range(rounds if shares.limit(1).count() else 0):
+    ranks, change = start, 0.0 if shares.isEmpty() else 1.0
+    while change >= settled:
         moved = ranks.join(shares, ["kind", "host"]).select("kind", F.col("dst").alias("host"),
                                                             (F.col("rank") * F.col("share") * damping).alias("rank"))
-        ranks = checkpoint(moved.union(start.select("kind", "host", F.col("rank") * (1 - damping)))
-                           .groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        new = checkpoint(moved.select("kind", "host", "rank", F.lit(0.0).alias("old"))
+                         .union(start.select("kind", "host", F.col("rank") * (1 - damping), F.lit(0.0)))
+                         .union(ranks.select("kind", "host", F.lit(0.0), "rank"))
+                         .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("old").alias("old")))
+        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        ranks = new.drop("old")
     rank = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(rank("trust"), rank("distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, url_col: str = "url",
-               html_col: str = "html", threshold: float = 1.0) -> DataFrame:
+               html_col: str = "html", threshold: float = 1.0, public_endings: tuple[str, ...] = PUBLIC_ENDINGS) -> DataFrame:
     """Add the struct ``judged`` to each page: host, path, rule, verdict, trust, distrust.
 
     The longest fitting rule decides. Pages without one follow their host: it is
@@ -107,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, url_
     distrusted = 2 * F.col("blocked") >= F.col("pages")
     seeds = hosts.select("host", F.when(~distrusted, F.col("allowed")).otherwise(0).alias("trust"),
                          F.when(distrusted, F.col("blocked")).otherwise(0).alias("distrust"))
-    ranks = checkpoint(spread_trust(checkpoint(host_links(parts.select("host", "html"), hosts.select("host"))), seeds))
+    ranks = checkpoint(spread_trust(checkpoint(host_links(parts.select("host", "html"), hosts.select("host"), public_endings)), seeds))
     row = F.struct("*").dropFields("judged").alias("row")
     joined = (pages.select(row, host.alias("host"), path.alias("path"))
               .join(small_side(ranks.withColumnRenamed("host", "h")), F.col("host") == F.col("h"), "left"))

@@ -55,3 +55,10 @@ def test_higher_document_threshold(spark):
     rows = [(1, "line one is here\nline two is here"), (2, "line one is here\nline two is here"), (3, "line one is here")]
     got = {r[0]: r[3] for r in run(spark, rows, min_docs=3)}
     assert got == {1: rows[0][1], 2: "line two is here", 3: ""}
+
+
+def test_far_apart_hashes_do_not_overflow(spark):
+    # Both halves of a key's hash take any 64-bit value; their comparison must not depend on a difference.
+    lines = [f"line number {i} of this text" for i in range(3000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(reversed(lines)))]
+    assert order(run(spark, rows)) == order(brute(rows))

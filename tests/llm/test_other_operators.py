@@ -8,7 +8,7 @@ from sensorflow.llm.decontaminate import PassageIndex, find_passages
 from sensorflow.llm.licenses import scan_licenses
 from sensorflow.llm.quality import screen, text_counts
 from sensorflow.llm.secrets import findings
-from sensorflow.llm.urls import judge_urls
+from sensorflow.llm.urls import judge_urls, spread_trust
 
 PASSAGE = "The quick brown fox jumps over the lazy dog while seven wizards quietly boxed the five dozen jugs of liquor."
 
@@ -111,3 +111,19 @@ def test_secret_features():
     assert text[first["start"]:first["stop"]] == "0a1b2c3d4e5f60718293"
     assert first["hint"] == first["assigned"] == 1 and second["assigned"] == 0
     assert findings(None) == findings("short") == []
+
+
+def test_sites_under_a_public_ending_stay_apart(spark):
+    hosts = ["bad.co.uk", "innocent.co.uk", "shop.other.co.uk", "www.bad.co.uk", "mine.github.io", "evil.github.io", "a.site.example", "b.site.example"]
+    pages = spark.createDataFrame([(h, f"http://{h}/", "") for h in hosts], "host string, url string, html string")
+    rules = [("block", "bad.co.uk", "/"), ("block", "evil.github.io", "/"), ("block", "a.site.example", "/")]
+    got = {r.host: r.judged.verdict for r in judge_urls(pages, rules).collect()}
+    assert {h for h, v in got.items() if v == "block"} == {"bad.co.uk", "www.bad.co.uk", "evil.github.io", "a.site.example", "b.site.example"}
+
+
+def test_trust_reaches_hosts_far_from_a_seed(spark):
+    names = [f"h{i}.example" for i in range(20)]
+    edges = spark.createDataFrame([(a, b, 1) for a, b in zip(names, names[1:])], "src string, dst string, n long")
+    seeds = spark.createDataFrame([(names[0], 1, 0)], "host string, trust long, distrust long")
+    got = {r.host: r.trust for r in spread_trust(edges, seeds).collect()}
+    assert all(abs(got[name] - 0.15 * 0.85 ** i) < 0.01 and got[name] > 0 for i, name in enumerate(names))

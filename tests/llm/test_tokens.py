@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sensorflow.llm.tokens import SPLIT_PATTERN, ByteBpe, add_texts, add_tokens, read_ranks
+from sensorflow.llm.tokens import SPLIT_PATTERN, ByteBpe, add_round_trip, add_texts, add_tokens, read_ranks
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def test_equals_library(ranks, reference, text):
 
 
 def test_results_do_not_depend_on_the_table_of_known_pieces(ranks):
-    small, large = ByteBpe(ranks, max_known=2), ByteBpe(ranks)
+    small, large = ByteBpe(ranks, max_bytes=600), ByteBpe(ranks)
     texts = [f"some words {i} and others{i % 7}" for i in range(50)]
     assert [small.encode(t) for t in texts] == [large.encode(t) for t in texts]
 
@@ -47,3 +47,12 @@ def test_whole_table(spark, ranks, reference):
         if len(text) < 10_000:
             assert np.frombuffer(row.token_ids, "<u4").tolist() == reference.encode_ordinary(text)
     assert add_tokens(df.limit(0), ranks).count() == 0
+    both = {r.doc_id: r.coded for r in add_round_trip(df, ranks).collect()}
+    assert all((both[r.doc_id].ids, both[r.doc_id].bytes) == (r.token_ids, r.decoded) for r in got)
+
+
+def test_known_pieces_take_bounded_memory(ranks):
+    coder = ByteBpe(ranks, max_bytes=50_000)
+    for i in range(5_000):
+        coder.encode(f"word{i} {'long' * (i % 50)}")
+        assert len(coder.known) < 500
