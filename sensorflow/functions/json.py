@@ -25,19 +25,33 @@ def _path(field: str) -> str:
     return "$['" + field.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
+def _sealed(text: Column) -> Column:
+    """The text parsed as the first element of an array that ends with a hash of the text."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _unseal(parsed: Column, text: Column) -> Column:
+    element = lambda i, kind: F.try_variant_get(parsed, f"$[{i}]", kind)
+    one = is_object(element(0, "variant")) & (element(1, "bigint") == F.xxhash64(text)) & element(2, "variant").isNull()
+    return F.when(F.try_validate_utf8(text).isNotNull() & one, element(0, "variant"))
+
+
 def strict_object(text: Column) -> Column:
     """The text as a VARIANT when it is one strict JSON object, else null.
 
     ``try_parse_json`` stops after the first value and ignores what follows. The
     text is therefore parsed as the first element of an array, with a hash of
     itself as the second: only for a single complete object does the hash come
-    directly after it and end the array. Invalid UTF-8 is rejected too.
+    directly after it and end the array. Invalid UTF-8 is rejected too. For whole
+    tables, :func:`with_strict_object` parses each text only once.
     """
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    element = lambda i, kind: F.try_variant_get(parsed, f"$[{i}]", kind)
-    one = is_object(element(0, "variant")) & (element(1, "bigint") == seal) & element(2, "variant").isNull()
-    return F.when(F.try_validate_utf8(text).isNotNull() & one, element(0, "variant"))
+    return _unseal(_sealed(text), text)
+
+
+def with_strict_object(df: DataFrame, keep: list[str], text_col: str, out: str = "_v") -> DataFrame:
+    """Select ``keep`` (with ``text_col`` among them) plus the text's :func:`strict_object`, parsed once per row."""
+    parsed = evaluate_once(df, keep, {"_sealed": _sealed(F.col(text_col))})
+    return evaluate_once(parsed, keep, {out: _unseal(F.col("_sealed"), F.col(text_col))})
 
 
 def field(obj: Column, name: str) -> Column:

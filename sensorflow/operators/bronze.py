@@ -81,7 +81,7 @@ def classify(feed: DataFrame, tenants: DataFrame, registry: DataFrame,
     input never fails the job: every parse is a ``try_`` form.
     """
     keep = list(feed.columns)
-    step = J.evaluate_once(feed, keep, {"_v": J.strict_object(F.col("body"))})
+    step = J.with_strict_object(feed, keep, "body")
     step = J.evaluate_once(step, keep + ["_v"], {"_env": J.field(F.col("_v"), "payload")})
     enveloped = J.is_object(F.col("_env"))
     step = J.evaluate_once(step, keep + ["_v"], {

@@ -117,7 +117,7 @@ def with_payload_object(df: DataFrame, text_col: str = "payload") -> DataFrame:
     The text is parsed once per row; each step is evaluated once and reused.
     """
     keep = list(df.columns)
-    step = J.evaluate_once(df, keep, {"_v": J.strict_object(F.col(text_col))})
+    step = J.with_strict_object(df, keep, text_col)
     step = J.evaluate_once(step, keep + ["_v"], {"_env": J.field(F.col("_v"), "payload")})
     return J.evaluate_once(step, keep, {
         "_p": F.when(J.is_object(F.col("_env")), F.col("_env")).otherwise(F.col("_v"))})

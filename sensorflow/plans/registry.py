@@ -74,7 +74,7 @@ def cross_tenant_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def _payload_view(feed: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Feed rows with the parsed body ``_v`` and payload object ``_p`` (null unless strict JSON)."""
     keep = list(feed.columns)
-    step = J.evaluate_once(feed, keep, {"_v": J.strict_object(F.col("body"))})
+    step = J.with_strict_object(feed, keep, "body")
     step = J.evaluate_once(step, keep + ["_v"], {"_env": J.field(F.col("_v"), "payload")})
     env = J.is_object(F.col("_env"))
     return J.evaluate_once(step, keep + ["_v"], {
