@@ -31,6 +31,9 @@ EVENT_TYPE_NOT_ALLOWED = "EVENT_TYPE_NOT_ALLOWED"
 # Fallback source label when neither the envelope nor the feed names one.
 DEFAULT_SOURCE = "default_source"
 
+# One device may send a large share of all messages: its rows meet the registry in so many parts.
+SALTS = 16
+
 BRONZE_COLUMNS = [
     "msg_id", "tenant_id", "site_id", "device_id", "event_type", "event_id",
     "event_time_utc", "ingest_time_utc", "ingest_date", "schema_version",
@@ -48,24 +51,37 @@ def normalise_source(kind: Column) -> Column:
     return F.lower(F.trim(kind))
 
 
-def registry_by_device(registry: DataFrame) -> DataFrame:
+def registry_by_device(registry: DataFrame, dated: bool = False) -> DataFrame:
     """One registry row per (tenant_id, device_id).
 
     The registry may repeat rows; a pair maps to one type, and taking the
     minimum keeps the join one-to-one even if a pair were ever mapped twice.
+    With ``dated``, ``device_since`` is the time of its first registration.
     """
+    since = [F.min("registered_at").alias("device_since")] if dated else []
     return (registry.groupBy("tenant_id", "device_id")
-            .agg(F.min("event_type").alias("registry_type")))
+            .agg(F.min("event_type").alias("registry_type"), *since))
+
+
+def salted(df: DataFrame) -> DataFrame:
+    """Each row once for every salt, for a join with rows that :func:`salt_of` spreads over the salts."""
+    return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
 
+def salt_of(row_id: str) -> Column:
+    return F.pmod(F.xxhash64(row_id), F.lit(SALTS)).cast("int")
 
-def tenant_dimension(tenants: DataFrame, registry: DataFrame) -> DataFrame:
+
+def tenant_dimension(tenants: DataFrame, registry: DataFrame, dated: bool = False) -> DataFrame:
     """Per-tenant settings Bronze needs, with a flag for tenants keeping a registry.
 
+    With ``dated``, ``registry_since`` is the time of the tenant's first registration.
+
     One row per configured tenant: its size is the number of tenants, not the
     data volume, so joining it by broadcast is safe at any scale.
     """
-    has_registry = (registry.select("tenant_id").distinct()
-                    .withColumn("has_registry", F.lit(True)))
+    since = [F.min("registered_at").alias("registry_since")] if dated else []
+    has_registry = registry.groupBy("tenant_id").agg(F.lit(True).alias("has_registry"), *since)
     return (tenants
             .select("tenant_id", "site_id_default", "allowed_event_types")
             .join(has_registry, "tenant_id", "left")
@@ -73,12 +89,15 @@ def tenant_dimension(tenants: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def classify(feed: DataFrame, tenants: DataFrame, registry: DataFrame,
-             carry: tuple[str, ...] = ()) -> DataFrame:
+             carry: tuple[str, ...] = (), as_registered: bool = False) -> DataFrame:
     """Every feed message with its envelope fields and ``reason_code`` (null if accepted).
 
     ``feed`` needs msg_id, tenant_id, source_system, source_id, body and
     arrival_time; ``carry`` names extra feed columns to pass through. Bad
     input never fails the job: every parse is a ``try_`` form.
+
+    With ``as_registered``, a message only sees the registrations made until it
+    arrived, so a device counts from its registration on.
     """
     keep = list(feed.columns)
     step = J.with_strict_object(feed, keep, "body")
@@ -106,10 +125,15 @@ def classify(feed: DataFrame, tenants: DataFrame, registry: DataFrame,
         "_time": parse_utc(J.as_text(time_value)),
     })
 
-    dim = F.broadcast(tenant_dimension(tenants, registry))
-    joined = (parsed
+    dim = F.broadcast(tenant_dimension(tenants, registry, as_registered))
+    joined = (parsed.withColumn("_salt", salt_of("msg_id"))
               .join(dim, "tenant_id", "left")
-              .join(registry_by_device(registry), ["tenant_id", "device_id"], "left"))
+              .join(salted(registry_by_device(registry, as_registered)), ["tenant_id", "device_id", "_salt"], "left"))
+    if as_registered:
+        known = F.col("device_since") <= F.col("arrival_time")
+        joined = joined.withColumns({
+            "registry_type": F.when(known, F.col("registry_type")),
+            "has_registry": F.when(F.col("has_registry"), F.col("registry_since") <= F.col("arrival_time")).otherwise(F.col("has_registry"))})
 
     single_type = F.when(
         ~F.col("has_registry") & (F.size("allowed_event_types") == 1),
@@ -150,12 +174,12 @@ def accepted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason_code").isNull()).select(*BRONZE_COLUMNS)
 
 
-def dead_letters(classified: DataFrame) -> DataFrame:
-    """The Bronze dead-letter table: rejected messages with reason and original text."""
+def dead_letters(classified: DataFrame, *carry: str) -> DataFrame:
+    """The Bronze dead-letter table: rejected messages with reason and original text, and columns to ``carry``."""
     return (classified.where(F.col("reason_code").isNotNull())
             .select("msg_id", "tenant_id", "source_system",
                     F.col("feed_source_id").alias("source_id"), "reason_code",
                     "device_id",
                     F.when(F.col("reason_code") == EVENT_TYPE_NOT_ALLOWED,
                            F.col("event_type")).alias("event_type"),
-                    F.col("payload").alias("body"), "arrival_time", "ingest_date"))
+                    F.col("payload").alias("body"), "arrival_time", "ingest_date", *carry))

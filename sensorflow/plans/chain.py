@@ -31,26 +31,31 @@ def enabled_tenants(tenants: DataFrame, flag: str) -> DataFrame:
 
 
 class LayerChain:
-    """Layer DataFrames for one folder of input tables."""
+    """Layer DataFrames for one folder of input tables, optionally for the tenants of one environment only."""
 
     def __init__(self, spark: SparkSession, data_dir: str, feed: DataFrame | None = None,
-                 rules: S.RuleSet | None = None):
+                 rules: S.RuleSet | None = None, env: str | None = None):
         pin_utc(spark)
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self._feed = feed
         self._rules = rules
+        self.env = env
         self._cache: dict[str, DataFrame] = {}
 
     @property
     def feed(self) -> DataFrame:
         if self._feed is not None:
             return self._feed
-        return self._memo("feed", lambda: spread(self.tables.telemetry_messages))
+        feed = self.tables.telemetry_messages
+        if self.env is not None:
+            feed = feed.join(F.broadcast(self.tenants.select("tenant_id")), "tenant_id", "left_semi")
+        return self._memo("feed", lambda: spread(feed))
 
     @property
     def tenants(self) -> DataFrame:
-        return self.tables.tenant_configs
+        tenants = self.tables.tenant_configs
+        return tenants if self.env is None else tenants.where(F.col("env") == self.env)
 
     @property
     def registry(self) -> DataFrame:

@@ -116,24 +116,28 @@ def upsert_curated_layer(spark: SparkSession, root: str, updates: DataFrame) ->
     touched = updates.select(*CURATED_PARTS).unionByName(replaced_from).distinct()
     kept = (target.join(touched, CURATED_PARTS, "left_semi")
             .join(keys, M.CURATED_KEY, "left_anti"))
+    touched = _cut(spark, touched)
     merged = _cut(spark, kept.unionByName(M.one_per_key(updates, M.CURATED_KEY)))
-    LY.write_layer(merged, root, "gold_curated")
+    LY.replace_partitions(merged, root, "gold_curated", touched)
 
 
 def backfill_layers(spark: SparkSession, data_dir: str, root: str,
                     start_date: dt.date, end_date: dt.date) -> None:
     """Recompute curated rows and metrics of [start_date, end_date] from the stored Silver layer.
 
-    Only the range's date partitions are rewritten; other dates' files are not touched.
+    Only the range's date partitions are rewritten; other dates' files are not
+    touched. Stored partitions of the range that get no rows are emptied, for
+    tenants whose output is enabled.
     """
     pipe = LayerChain(spark, data_dir)
     silver = LY.read_layer(spark, root, "silver").drop("batch_key")
-    curated = G.curate(silver, start_date, end_date)
-    on = F.broadcast(pipe.tenants.where(F.col("curated_enabled")).select("tenant_id"))
-    LY.write_layer(curated.join(on, "tenant_id", "left_semi"), root, "gold_curated")
-    met = F.broadcast(pipe.tenants.where(F.col("metrics_enabled")).select("tenant_id"))
-    metrics = G.metrics(curated.join(met, "tenant_id", "left_semi"), pipe.tables.tenant_grains)
-    LY.write_layer(metrics, root, "gold_metrics")
+    curated = _cut(spark, G.curate(silver, start_date, end_date))
+    on = pipe.tenants.where(F.col("curated_enabled")).select("tenant_id")
+    met = pipe.tenants.where(F.col("metrics_enabled")).select("tenant_id")
+    metrics = _cut(spark, G.metrics(curated.join(met, "tenant_id", "left_semi"), pipe.tables.tenant_grains))
+    for rows, layer, tenants in ((curated.join(on, "tenant_id", "left_semi"), "gold_curated", on), (metrics, "gold_metrics", met)):
+        stored = LY.stored_partitions(spark, root, layer).join(tenants, "tenant_id", "left_semi")
+        LY.replace_partitions(rows, root, layer, G.in_dates(stored, start_date, end_date))
 
 
 def replay_dead_letters_into_bronze(spark: SparkSession, data_dir: str, root: str,
@@ -165,9 +169,9 @@ def release_silver_dead_letters(spark: SparkSession, data_dir: str, root: str,
 
     Released rows are appended to Silver once (rows Silver already holds are
     skipped) under their own batch key, and the touched dead-letter
-    partitions are rewritten without them. A partition left with no rows
-    cannot be rewritten empty; ``outstanding_silver_dead_letters`` therefore
-    also leaves out rows that Silver holds. Returns the released rows.
+    partitions are rewritten without them. Should the job stop between the two
+    steps, ``outstanding_silver_dead_letters`` leaves out rows that Silver
+    already holds. Returns the released rows.
     """
     chain = LayerChain(spark, data_dir)
     fixed = chain.rules.replace(rule_name, max_value=max_value)
@@ -184,12 +188,43 @@ def release_silver_dead_letters(spark: SparkSession, data_dir: str, root: str,
     LY.write_layer(released, root, "silver", batch_key or f"dlq-release-{uuid.uuid4().hex[:8]}")
     parts = LY.LAYER_PARTITIONS["silver_dlq"]
     gone = released.select("msg_id")
-    touched = dlq.join(gone, "msg_id", "left_semi").select(*parts).distinct()
+    touched = _cut(spark, dlq.join(gone, "msg_id", "left_semi").select(*parts).distinct())
     remaining = _cut(spark, dlq.join(touched, parts, "left_semi").join(gone, "msg_id", "left_anti"))
-    LY.write_partitions(remaining, LY.layer_path(root, "silver_dlq"), parts)
+    LY.replace_partitions(remaining, root, "silver_dlq", touched)
     return released
 
 
+def recover_dead_letters(spark: SparkSession, root: str, tenants: DataFrame, registry: DataFrame,
+                         batch_key: str | None = None) -> DataFrame:
+    """Judge the Bronze rejects stored under ``root`` again and move those that now pass into Bronze.
+
+    Returns (tenant_id, msg_id, reason_code, event_type) for every stored
+    reject, with a null reason for those recovered. Each is added to Bronze
+    once, then its dead-letter partition is rewritten without it; the other
+    rejects there get their present reason. If the job stops between the two
+    steps, the next run finds the rows in Bronze and only finishes the second.
+    """
+    parts = LY.LAYER_PARTITIONS["bronze_dlq"]
+    stored = LY.read_layer(spark, root, "bronze_dlq")
+    feed = stored.select("msg_id", "tenant_id", "source_system", "source_id", "body", "arrival_time", "batch_key",
+                         F.col("reason_code").alias("old_reason"))
+    again = _cut(spark, B.classify(feed, tenants, registry, carry=("batch_key", "old_reason")))
+    passed = B.accepted(again)
+    if LY.layer_exists(spark, root, "bronze"):
+        # Dates are those of arrival, so only the rejects' own dates are searched.
+        held = LY.read_layer(spark, root, "bronze").select("tenant_id", "ingest_date", "msg_id")
+        passed = passed.join(held, ["tenant_id", "ingest_date", "msg_id"], "left_anti")
+    passed = _cut(spark, passed)
+    if not passed.isEmpty():
+        LY.write_layer(passed, root, "bronze", batch_key or f"recovered-{uuid.uuid4().hex[:8]}")
+    rejected = B.dead_letters(again, "batch_key")
+    changed = F.col("reason_code").isNull() | (F.col("reason_code") != F.col("old_reason"))
+    touched = _cut(spark, again.where(changed).select(*parts).distinct())
+    if not touched.isEmpty():
+        LY.replace_partitions(rejected.join(touched, parts, "left_semi"), root, "bronze_dlq", touched)
+    return again.select("tenant_id", "msg_id", "reason_code", "event_type")
+
+
 def outstanding_silver_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """The stored Silver dead letters that Silver does not hold (i.e. not yet released)."""
     held = LY.read_layer(spark, root, "silver").select("msg_id")

@@ -28,7 +28,7 @@ def silver_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1
     return (spark.readStream.schema(SILVER_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("basePath", path)
-            .parquet(path))
+            .parquet(path).where("msg_id is not null"))  # not the mark of an emptied partition
 
 
 def device_minute(silver: DataFrame, watermark: str = "10 minutes") -> DataFrame:
