@@ -38,39 +38,44 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(piece)
     size = 1 << (n - 1).bit_length()
     none = 1 << 62  # more than any rank and position
+    rank_of = ranks.get
     end, before = list(range(1, n + 1)), list(range(-1, n - 1))
     tree = [none] * (2 * size)
     for i in range(n - 1):
-        rank = ranks.get(piece[i:i + 2])
+        rank = rank_of(piece[i:i + 2])
         if rank is not None:
             tree[size + i] = rank * size + i
     for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(i: int) -> None:
-        rank = ranks.get(piece[i:end[end[i]]]) if end[i] < n else None
-        put(i, none if rank is None else rank * size + i)
-
-    def put(i: int, value: int) -> None:
-        node = size + i
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            low = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == low:
-                break
-            tree[node] = low
-
-    while tree[1] < none:
-        left = tree[1] % size
+        low, other = tree[2 * node], tree[2 * node + 1]
+        tree[node] = low if low < other else other
+
+    while (low := tree[1]) < none:
+        left = low % size
         right = end[left]
-        end[left] = end[right]
-        if end[right] < n:
-            before[end[right]] = left
-        put(right, none)
-        update(left)
-        if before[left] >= 0:
-            update(before[left])
+        stop = end[left] = end[right]
+        changed = [(right, none)]
+        if stop < n:
+            before[stop] = left
+            rank = rank_of(piece[left:end[stop]])
+            changed.append((left, none if rank is None else rank * size + left))
+        else:
+            changed.append((left, none))
+        if (previous := before[left]) >= 0:
+            rank = rank_of(piece[previous:stop])
+            changed.append((previous, none if rank is None else rank * size + previous))
+        for i, value in changed:
+            node = size + i
+            if tree[node] == value:
+                continue
+            tree[node] = value
+            while node > 1:
+                other = tree[node ^ 1]
+                if other < value:
+                    value = other
+                node >>= 1
+                if tree[node] == value:
+                    break
+                tree[node] = value
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at:end[at]]])
@@ -85,7 +90,7 @@ class ByteBpe:
     starts afresh, which bounds memory and changes no result.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_bytes: int = 16 << 20):
+    def __init__(self, ranks: dict[bytes, int], max_bytes: int = 64 << 20):
         self.ranks, self.max_bytes = ranks, max_bytes
         self.known: dict[str, bytes] = {}
         self.used = 0
