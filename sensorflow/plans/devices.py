@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators import sequences as Q
 from sensorflow.plans.chain import LayerChain
+from sensorflow.session import ensure_checkpoint_dir
 
 DEVICE = ["tenant_id", "device_id"]
 
@@ -188,3 +189,25 @@ def temperature_outliers(spark: SparkSession, data_dir: str, z_limit: float = 3.
             .where(F.abs(F.col("z")) > F.lit(z_limit))
             .select("tenant_id", "event_id", "device_id", "event_time_utc", "temperature_f",
                     "day_mean", "day_sd", "z"))
+
+
+def device_hourly_series(spark: SparkSession, data_dir: str, first_hour: dt.datetime = dt.datetime(2026, 3, 2),
+                         last_hour: dt.datetime = dt.datetime(2026, 3, 31, 23)) -> DataFrame:
+    """Every device's mean temperature for each hour of a range, the last known one carried through empty hours.
+
+    Readings are averaged per hour first. What meets per device afterwards is a
+    row for each hour of the range and one for all hours before it, however many
+    readings the device has sent.
+    """
+    ensure_checkpoint_dir(spark)
+    hours = (LayerChain(spark, data_dir).curated().groupBy(*DEVICE, F.date_trunc("hour", "event_time_utc").alias("hour_start"))
+             .agg(F.count(F.lit(1)).alias("event_count"), F.avg("temperature_f").alias("avg_temperature_f")).checkpoint())
+    first, last = (F.lit(t.isoformat(sep=" ")).cast("timestamp") for t in (first_hour, last_hour))
+    before = (hours.where((F.col("hour_start") < first) & F.col("avg_temperature_f").isNotNull())
+              .groupBy(*DEVICE).agg(F.max_by("avg_temperature_f", "hour_start").alias("earlier")))
+    grid = (hours.select(*DEVICE).distinct().join(before, DEVICE, "left")
+            .withColumn("hour_start", F.explode(F.sequence(first, last, F.expr("interval 1 hour")))))
+    so_far = Window.partitionBy(*DEVICE).orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return grid.join(hours, [*DEVICE, "hour_start"], "left").select(
+        *DEVICE, "hour_start", F.coalesce("event_count", F.lit(0)).alias("event_count"), "avg_temperature_f",
+        F.coalesce(F.last("avg_temperature_f", ignorenulls=True).over(so_far), F.col("earlier")).alias("filled_temperature_f"))

@@ -11,11 +11,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorflow.operators import bronze as B
 from sensorflow.operators import gold as G
 from sensorflow.operators import sequences as Q
 from sensorflow.operators import silver as S
 from sensorflow.plans.layers import DEFAULT_RUN_DATE
 from sensorflow.plans.chain import LayerChain
+from sensorflow.session import ensure_checkpoint_dir
 
 
 def _latency_ms():
@@ -323,3 +325,28 @@ SELECT t.partition_no, t.messages, t.body_bytes, t.distinct_keys, top.top_key,
        COALESCE(top.top_n, 0) / t.messages AS top_key_share
 FROM totals t LEFT JOIN top USING (partition_no)
 """
+
+
+def message_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every message: the layer that stopped it and why, or the delivery kept for its event.
+
+    Only events delivered more than once are joined back to their messages, in
+    salted parts, so that the copies of one event are never gathered in a task.
+    """
+    ensure_checkpoint_dir(spark)
+    event = ["tenant_id", "event_id"]
+    rows = (LayerChain(spark, data_dir).outcomes()
+            .select("msg_id", *event, "ingest_time_utc", "outcome", "reason_code", "violations").checkpoint())
+    repeated = (rows.where("outcome = 'clean'").groupBy(*event)
+                .agg(F.count(F.lit(1)).alias("deliveries"), F.min(F.struct("ingest_time_utc", "msg_id")).alias("first"))
+                .where("deliveries > 1").select(*event, F.col("first.msg_id").alias("first_id")))
+    traced = rows.withColumn("_salt", B.salt_of("msg_id")).join(B.salted(repeated), [*event, "_salt"], "left")
+    clean = F.col("outcome") == "clean"
+    kept = F.when(clean, F.coalesce("first_id", "msg_id"))
+    return traced.select(
+        "msg_id", "tenant_id",
+        F.when(F.col("outcome") == "bronze_reject", "BRONZE_REJECTED").when(F.col("outcome") == "silver_reject", "SILVER_REJECTED")
+        .when(kept == F.col("msg_id"), "CURATED").otherwise("DUPLICATE").alias("outcome"),
+        F.when(F.col("outcome") == "bronze_reject", F.array("reason_code")).when(clean, F.array().cast("array<string>"))
+        .otherwise(F.col("violations")).alias("reasons"),
+        F.when(F.col("outcome") != "bronze_reject", F.col("event_id")).alias("event_id"), kept.alias("kept_msg_id"))
