@@ -71,9 +71,9 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, sett
 
     Trust follows the links from trusted hosts. Distrust follows them backwards,
     as a host that links to blocked ones is suspect itself. Both start from
-    seeds that sum to one. Each round is a join and a sum over edges, written
-    to the checkpoint folder; the ranks are never gathered. Rounds go on until
-    all changes of a round together are below ``settled``.
+    seeds that sum to one. Each round is a join and a sum over edges; every
+    four are written to the checkpoint folder, and the ranks are never gathered.
+    Rounds go on until all changes of four together are below ``settled``.
     """
     both = (edges.select(F.lit("trust").alias("kind"), "src", "dst", "n")
             .union(edges.select(F.lit("distrust"), F.col("dst"), F.col("src"), "n")))
@@ -86,10 +86,13 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, sett
     start = checkpoint(start.where("seed > 0").join(sums, "kind").select("kind", "host", (F.col("seed") / F.col("total")).alias("rank")))
     ranks, change = start, 0.0 if shares.isEmpty() else 1.0
     while change >= settled:
-        moved = ranks.join(shares, ["kind", "host"]).select("kind", F.col("dst").alias("host"),
-                                                            (F.col("rank") * F.col("share") * damping).alias("rank"))
-        new = checkpoint(moved.select("kind", "host", "rank", F.lit(0.0).alias("old"))
-                         .union(start.select("kind", "host", F.col("rank") * (1 - damping), F.lit(0.0)))
+        new = ranks
+        for _ in range(4):  # in one plan, which reads and broadcasts the edges once
+            moved = new.join(shares, ["kind", "host"]).select("kind", F.col("dst").alias("host"),
+                                                              (F.col("rank") * F.col("share") * damping).alias("rank"))
+            new = (moved.union(start.select("kind", "host", F.col("rank") * (1 - damping)))
+                   .groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        new = checkpoint(new.select("kind", "host", "rank", F.lit(0.0).alias("old"))
                          .union(ranks.select("kind", "host", F.lit(0.0), "rank"))
                          .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("old").alias("old")))
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
