@@ -87,12 +87,13 @@ def running_totals(df: DataFrame, group: list[str], order: list[Column], chunk:
                    totals: dict[str, Column]) -> DataFrame:
     """Add inclusive running sums ``totals`` per group, in ``order``, computed chunk by chunk.
 
+    Rows that are equal in ``order`` all get the sum that includes each of them.
     Inside each (group, chunk) a running window sums the rows so far; a small
     window over one summary row per chunk gives each chunk's offset.
     """
     chunked = df.withColumn(_CHUNK, chunk)
     w = (Window.partitionBy(*group, _CHUNK).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     local = chunked.select("*", *[F.sum(e).over(w).alias(f"_loc_{n}") for n, e in totals.items()])
     summary = chunked.groupBy(*group, _CHUNK).agg(*[F.sum(e).alias(f"_tot_{n}") for n, e in totals.items()])
     before = Window.partitionBy(*group).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -108,34 +109,36 @@ def trailing_window(df: DataFrame, group: list[str], ts: str, width_seconds: int
                     value: str, key: list[str], chunk_seconds: int = 60) -> DataFrame:
     """Per row: count (``_n``) and sum (``_sum``) of non-null ``value`` over (ts - width, ts] in its group.
 
-    Each row adds two query points to its group's timeline, at ``ts`` and at
-    ``ts - width``; queries sort after readings of the same instant. Running
-    totals of the readings at the two points differ by exactly the readings in
-    the window, equal-time readings included. The timeline is cut into short
-    chunks, so even the busiest group is spread over many tasks, and no
-    reading is copied into neighbouring chunks.
+    Time is cut into blocks as long as the window, so each window is the end of
+    one block and the start of the next. Running totals give both parts: forwards
+    from the start of a row's own block to the row, and backwards from the end of
+    the block before to where the window opens. Only values inside the window are
+    ever added, and none is subtracted again, so one huge reading leaves no
+    rounding error in later windows. The totals are computed in short chunks,
+    which spreads even the busiest group over many tasks.
     """
-    width_us = width_seconds * 1_000_000
-    t = F.unix_micros(F.col(ts))
-    rows = df.select(*key, *group, ts, value).withColumn("_t", t)
-    readings = rows.select(
-        *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in key], *group,
-        F.lit(None).cast(df.schema[ts].dataType).alias(ts),
-        F.lit(None).cast(df.schema[value].dataType).alias(value),
-        "_t", F.lit(0).alias("_kind"), F.lit(0).alias("_sign"),
-        F.col(value).isNotNull().cast("long").alias("_c"),
-        F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("_v"))
-    ends = rows.select(*key, *group, ts, value, "_t", F.lit(1).alias("_kind"),
-                       F.lit(1).alias("_sign"), F.lit(0).cast("long").alias("_c"), F.lit(0.0).alias("_v"))
-    starts = ends.withColumn("_t", F.col("_t") - F.lit(width_us)).withColumn("_sign", F.lit(-1))
-    timeline = readings.unionByName(ends).unionByName(starts)
-    chunk = F.floor(F.col("_t") / F.lit(chunk_seconds * 1_000_000))
-    totals = running_totals(timeline, group, [F.col("_t"), F.col("_kind")], chunk,
+    width = width_seconds * 1_000_000
+    block = F.col("_t") - F.pmod("_t", F.lit(width))
+    rows = df.select(*key, *group, ts, value, F.unix_micros(ts).alias("_t"))
+    count, amount = F.col(value).isNotNull().cast("long"), F.coalesce(F.col(value).cast("double"), F.lit(0.0))
+
+    def points(start: Column, back: bool, at: Column, order: int, counted: bool, asks: bool) -> DataFrame:
+        return rows.select(
+            *[(F.col(c) if asks else F.lit(None).cast(df.schema[c].dataType)).alias(c) for c in key], *group,
+            *[(F.col(c) if asks else F.lit(None).cast(df.schema[c].dataType)).alias(c) for c in (ts, value)],
+            start.alias("_block"), F.lit(back).alias("_back"), at.alias("_at"), F.lit(order).alias("_order"),
+            (count if counted else F.lit(0).cast("long")).alias("_c"), (amount if counted else F.lit(0.0)).alias("_v"),
+            F.lit(asks).alias("_asks"))
+
+    timeline = (points(block, False, F.col("_t"), 0, counted=True, asks=True)
+                # Backwards, a window opens just after ts - width: it asks before readings of that instant are added.
+                .unionByName(points(block, True, F.lit(width) - F.col("_t"), 0, counted=False, asks=True))
+                .unionByName(points(block + width, True, -F.col("_t"), 1, counted=True, asks=False)))
+    chunk = F.col("_at") - F.pmod("_at", F.lit(chunk_seconds * 1_000_000))
+    totals = running_totals(timeline, [*group, "_block", "_back"], [F.col("_at"), F.col("_order")], chunk,
                             {"_run_c": F.col("_c"), "_run_v": F.col("_v")})
-    queries = totals.where(F.col("_kind") == 1)
-    out = queries.groupBy(*key, *group, ts, value).agg(
-        F.sum(F.col("_sign") * F.col("_run_c")).alias("_n"),
-        F.sum(F.col("_sign") * F.col("_run_v")).alias("_sum"))
+    out = totals.where("_asks").groupBy(*key, *group, ts, value).agg(
+        F.sum("_run_c").alias("_n"), F.sum("_run_v").alias("_sum"))
     return out.withColumn("_sum", F.when(F.col("_n") > 0, F.col("_sum")))
 
 

@@ -76,6 +76,15 @@ def test_trailing_window(spark, rows):
             assert (total is None) if not window else abs(total - sum(window)) < 1e-9
 
 
+def test_trailing_window_forgets_a_huge_reading(spark):
+    # Made-up readings: one of 1e18, one just inside and one exactly a day after it, and a lone one four days later.
+    day = 24 * 60
+    out = Q.trailing_window(_df(spark, [("hot", 0, 1e18), ("hot", day - 1, 1.0), ("hot", day, 70.0), ("hot", 5 * day, 70.0)]),
+                            ["tenant_id", "device_id"], "event_time_utc", 24 * 3600, "temperature_f", key=["event_id"])
+    assert {r.event_id: (r._n, r._sum) for r in out.collect()} == {
+        "e000": (1, 1e18), "e001": (2, 1e18 + 1.0), "e002": (2, 71.0), "e003": (1, 70.0)}
+
+
 def test_top_k_matches_plain_ranking(spark):
     # Made-up counts: 200 devices in one tenant, ties broken by device id.
     rows = [("t", f"d{i:03d}", (i * 37) % 11) for i in range(200)] + [("u", "only", 5)]
