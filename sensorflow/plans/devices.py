@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators import sequences as Q
@@ -211,3 +211,49 @@ def device_hourly_series(spark: SparkSession, data_dir: str, first_hour: dt.date
     return grid.join(hours, [*DEVICE, "hour_start"], "left").select(
         *DEVICE, "hour_start", F.coalesce("event_count", F.lit(0)).alias("event_count"), "avg_temperature_f",
         F.coalesce(F.last("avg_temperature_f", ignorenulls=True).over(so_far), F.col("earlier")).alias("filled_temperature_f"))
+
+
+def _days(ts: str) -> Column:
+    """A time in days; counted from a recent date, which keeps small differences exact."""
+    return (F.unix_micros(ts) - F.unix_micros(F.lit("2026-01-01 00:00:00").cast("timestamp"))) / F.lit(86_400_000_000)
+
+
+def battery_depletion_forecast(spark: SparkSession, data_dir: str, least_slope: float = 0.01) -> DataFrame:
+    """When each device's battery runs empty, by a straight line through its reported levels.
+
+    Devices need levels at two times at least. ``days_left`` counts from the
+    last one and is null unless the level falls by more than ``least_slope`` per cent a day.
+    """
+    level, day = F.col("battery_pct"), _days("event_time_utc")
+    lines = (LayerChain(spark, data_dir).curated().where(level.isNotNull()).groupBy(*DEVICE).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("event_time_utc").alias("first"), F.max("event_time_utc").alias("last_event_time"),
+        F.when(F.min(level) == F.max(level), 0.0).otherwise(F.regr_slope(level, day)).alias("slope_pct_per_day"),
+        F.avg(level).alias("mean_level"), F.avg(day).alias("mean_day"))
+        .where("first < last_event_time"))
+    slope = F.col("slope_pct_per_day")
+    at_end = lines.withColumn("level_pct", F.col("mean_level") + slope * (_days("last_event_time") - F.col("mean_day")))
+    left = F.when(slope < -least_slope, F.greatest(F.col("level_pct") / -slope, F.lit(0.0)))
+    return at_end.select(*DEVICE, "readings", "last_event_time", slope, "level_pct", left.alias("days_left"))
+
+
+def sensor_calibration_drift(spark: SparkSession, data_dir: str, least_devices: int = 3) -> DataFrame:
+    """How far each device's temperature lies from its site's median, and how that offset changes per day.
+
+    Hourly means are compared, in hours when at least ``least_devices`` devices
+    of the site report. Devices need two such hours. A null site counts as one.
+    """
+    ensure_checkpoint_dir(spark)
+    site = ["tenant_id", "site_id"]
+    means = (LayerChain(spark, data_dir).curated().where("temperature_f is not null")
+             .groupBy(*site, "device_id", F.date_trunc("hour", "event_time_utc").alias("hour"))
+             .agg(F.avg("temperature_f").alias("mean")).checkpoint())
+    medians = (means.groupBy(*site, "hour").agg(F.count(F.lit(1)).alias("devices"), F.percentile("mean", F.lit(0.5)).alias("median"))
+               .where(F.col("devices") >= least_devices)
+               .select(F.col("tenant_id").alias("t"), F.col("site_id").alias("s"), F.col("hour").alias("h"), "median"))
+    same = (F.col("tenant_id") == F.col("t")) & F.col("site_id").eqNullSafe(F.col("s")) & (F.col("hour") == F.col("h"))
+    offset = F.col("mean") - F.col("median")
+    return (means.join(medians, same).withColumn("offset", offset).groupBy(*site, "device_id").agg(
+        F.count(F.lit(1)).alias("hours"), F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"),
+        F.avg("offset").alias("mean_offset_f"),
+        F.when(F.min("offset") == F.max("offset"), 0.0).otherwise(F.regr_slope("offset", _days("hour"))).alias("drift_f_per_day"))
+        .where("hours >= 2"))
