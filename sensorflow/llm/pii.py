@@ -40,6 +40,8 @@ PROPOSALS = {
     "name": rf"\b(?:{'|'.join(NAMES)})(?:\x20\p{{Lu}}\.)?(?:\x20\p{{Lu}}[\p{{L}}'-]++){{1,3}}",
 }
 CONTEXT = 40
+# Parts of a text handled at a time: arrays grow within a block only, so the time follows the number of matches.
+BLOCK = 512
 VOTES = ["v_regex", "v_gazetteer", "v_context"]
 
 
@@ -79,8 +81,14 @@ def _candidates(kind: str, parts: str, rank: int) -> Column:
         return F.struct(stop.alias("at"), (seen["i"] + 1).alias("i"),
                         F.when(seen["i"] % 2 == 1, F.concat(seen["all"], F.array(found))).otherwise(seen["all"]).alias("all"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("i"), F.array().cast(shape).alias("all"))
-    return F.when(F.size(parts) > 1, F.aggregate(F.col(parts), start, step)["all"]).otherwise(F.array().cast(shape))
+    block = lambda number: F.slice(F.col(parts), number * BLOCK + 1, BLOCK)
+    length = lambda number: F.aggregate(block(number), F.lit(0), lambda n, part: n + F.length(part))
+    numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int"))
+    # Where each block starts in the text, and the text's end.
+    starts = F.aggregate(numbers, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + length(n))))
+    found = F.flatten(F.transform(starts, lambda at, n: F.aggregate(
+        block(n), F.struct(at.alias("at"), (n * BLOCK).alias("i"), F.array().cast(shape).alias("all")), step)["all"]))
+    return F.when(F.size(parts) > 1, found).otherwise(F.array().cast(shape))
 
 
 def find_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
