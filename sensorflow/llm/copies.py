@@ -40,7 +40,7 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     words = (text or "").lower().split()
     if not words:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    codes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    codes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)  # the same in every process
     size = min(SHINGLE, len(words))
     rolled = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.common import checkpoint, read_corpus
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=-]{16,}")
+# Long strings; parts joined by dots are one string, as in web tokens.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=-]{16,}(?:\.[A-Za-z0-9+/_=-]{16,})*")
 HINT = re.compile(r"(?i)(key|token|secret|passw|auth|credential|bearer)")
 # What is assigned to a credential's name or stands in quotes after it. Only the name is consumed, as the value may be a name itself.
+# An unquoted value ends where the next credential is assigned, so that values do not contain each other.
+NEXT = HINT.pattern.removeprefix("(?i)") + r"""[\w.-]{0,40}["'\]]{0,2}[=:]"""
 VALUE = re.compile(HINT.pattern + r"""(?=[\w.-]{0,40}(?:(?:["'\]]{0,2}\s{0,5}[=:]+>?\s{0,5}|\s{1,5})(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)')"""
-                   r"""|["'\]]{0,2}\s{0,5}[=:]+>?\s{0,5}([^\s"'=:>;,&][^\s"';,&]*)))""")
+                   r"""|["'\]]{0,2}\s{0,5}[=:]+>?\s{0,5}((?!""" + NEXT + r""")[^\s"'=:>;,&](?:(?!""" + NEXT + r""")[^\s"';,&])*)))""")
 FEATURES = ["length", "digits", "turns", "variety", "known", "path", "hint", "assigned"]
 CONTEXT = 40
 

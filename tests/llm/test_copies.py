@@ -1,6 +1,9 @@
 """Near copies against all pairs, and the signature against the similarity it estimates."""
 
+import os
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -70,3 +73,10 @@ def test_odd_sketches_never_differ_more_than_their_sets():
         differ = sum((x ^ y).bit_count() for x, y in zip(*([v & (1 << 64) - 1 for v in odd_sketch(s)] for s in (a, b))))
         assert differ <= len(np.setxor1d(a, b))
         assert size < 40 or differ > 0
+
+
+def test_signatures_are_the_same_in_every_process():
+    code = "from sensorflow.llm.copies import describe; print(describe('one two three four five six'))"
+    seen = {subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONHASHSEED": seed}, capture_output=True, check=True).stdout
+            for seed in ("1", "2")}
+    assert len(seen) == 1

@@ -105,6 +105,18 @@ def test_short_and_punctuated_values_are_candidates():
     assert findings("the key to it") == []
 
 
+def test_whole_web_tokens_and_values_that_end_at_the_next_one():
+    # Made-up credentials.
+    token = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0NTY3ODkwIn0.dozjgNryP4J3jVmNHl0w5N"
+    strings = lambda text: [text[f["start"]:f["stop"]] for f in findings(text)]
+    assert strings(f"see {token} here") == strings(f"token: {token}") == [token]
+    assert strings("DB_PASSWORD=Winter2024&api_key=abc=d") == ["Winter2024", "abc=d"]
+    assert strings("auth=user:pa55secret=x1") == ["user:pa55", "x1"]
+    # Values do not contain each other, so their total length is that of the text at most.
+    text = "token_key=a1" * 5000
+    assert sum(map(len, strings(text))) <= len(text)
+
+
 def test_secret_features():
     text = 'some words token = "0a1b2c3d4e5f60718293" and alongwordwithoutdigits'
     first, second = findings(text)
