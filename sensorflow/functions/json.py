@@ -69,7 +69,8 @@ def variant_type(value: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
-    return F.coalesce(variant_type(value).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object. Only objects convert to a map, which is cheaper than describing all their fields."""
+    return object_entries(value).isNotNull()
 
 
 def is_string(value: Column) -> Column:
@@ -82,9 +83,13 @@ def is_number(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """JSON type name: string, number, boolean, null, object or array."""
-    t = variant_type(value)
-    return (F.when(value.isNull(), F.lit(None))
-            .when(F.is_variant_null(value), "null")
+    return json_type_name(variant_type(value))
+
+
+def json_type_name(t: Column) -> Column:
+    """The JSON type name for a :func:`variant_type`."""
+    return (F.when(t.isNull(), F.lit(None))
+            .when(t == "VOID", "null")
             .when(t == "STRING", "string")
             .when(t == "BOOLEAN", "boolean")
             .when(t.startswith("OBJECT"), "object")
@@ -123,7 +128,9 @@ def evaluate_once(df: DataFrame, keep: list[str], computed: dict[str, Column]) -
 
     Filters on the computed columns are not pushed beneath this step (they sit
     above a one-row generator), so an expensive shared input such as a parsed
-    payload is not re-derived inside every predicate that refers to it.
+    payload is not re-derived inside every predicate that refers to it. The
+    expressions themselves are an ordinary projection beneath the generator,
+    where Spark compiles them and computes what they have in common once.
     """
     packed = F.struct(*[expr.alias(name) for name, expr in computed.items()])
-    return df.select(*keep, F.inline(F.array(packed)))
+    return df.select(*keep, packed.alias("_packed")).select(*keep, F.inline(F.array("_packed")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted payload time format: yyyy-MM-dd HH:mm:ss, read as UTC.
-_STRICT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_STRICT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_utc(text: Column) -> Column:
@@ -14,9 +14,10 @@ def parse_utc(text: Column) -> Column:
 
     The shape is checked exactly (no ISO ``T``/``Z``, no bare times, no
     fractions) and impossible dates such as February 30 give null. The result
-    does not depend on the session time zone.
+    does not depend on the session time zone. ``text`` is used several times;
+    pass a column that is already computed.
     """
-    parts = [F.regexp_extract(text, _STRICT, i).try_cast("int") for i in range(1, 7)]
+    parts = [F.substring(text, start, 4 if start == 1 else 2).try_cast("int") for start in (1, 6, 9, 12, 15, 18)]
     y, mo, d, h, mi, s = parts
     valid = text.rlike(_STRICT) & (s < 60)
     return F.when(valid, F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))

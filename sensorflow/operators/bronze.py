@@ -114,7 +114,7 @@ def classify(feed: DataFrame, tenants: DataFrame, registry: DataFrame,
 
     stated_time = J.field(p, "event_time_utc")
     time_value = F.when(J.present(stated_time), stated_time).otherwise(J.field(p, "timestamp_utc"))
-    parsed = J.evaluate_once(step, keep, {
+    texts = J.evaluate_once(step, keep, {
         "_corrupt": env.isNull(),
         "_has_device": J.present(J.field(p, "device_id")),
         "device_id": J.as_text(J.field(p, "device_id")),
@@ -122,8 +122,10 @@ def classify(feed: DataFrame, tenants: DataFrame, registry: DataFrame,
         "_env_site": envelope_text("site_id"),
         "_env_event_id": envelope_text("event_id"),
         "_env_source": envelope_text("source_id"),
-        "_time": parse_utc(J.as_text(time_value)),
+        "_time_text": J.as_text(time_value),
     })
+    read = [c for c in texts.columns if c != "_time_text"]
+    parsed = J.evaluate_once(texts, read, {"_time": parse_utc(F.col("_time_text"))})
 
     dim = F.broadcast(tenant_dimension(tenants, registry, as_registered))
     joined = (parsed.withColumn("_salt", salt_of("msg_id"))

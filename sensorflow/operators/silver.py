@@ -124,14 +124,11 @@ def with_payload_object(df: DataFrame, text_col: str = "payload") -> DataFrame:
 
 
 class Facts:
-    """Per-field columns computed once per row: the field's variant and JSON type."""
+    """Per-field columns computed once per row: the field's JSON type, and its value as a number or text."""
 
     def __init__(self, fields: list[str]):
         self.index = {f: i for i, f in enumerate(fields)}
 
-    def value(self, name: str) -> Column:
-        return F.col(f"_v{self.index[name]}")
-
     def type(self, name: str) -> Column:
         return F.col(f"_t{self.index[name]}")
 
@@ -142,10 +139,10 @@ class Facts:
         return F.coalesce(self.type(name) == json_type, F.lit(False))
 
     def number(self, name: str) -> Column:
-        return F.when(self.is_(name, "number"), F.try_variant_get(self.value(name), "$", "double"))
+        return F.col(f"_n{self.index[name]}")
 
     def text(self, name: str) -> Column:
-        return F.when(self.is_(name, "string"), J.as_text(self.value(name)))
+        return F.col(f"_x{self.index[name]}")
 
 
 _TYPE_NAMES = {
@@ -239,7 +236,8 @@ def validate(bronze: DataFrame, rules: RuleSet) -> DataFrame:
     """Bronze rows with their typed Silver columns and ``violations`` array.
 
     The payload is parsed once per row; each field named by a rule is then
-    extracted and typed once, and every check reads those columns.
+    extracted and typed once, and every check reads those columns. The steps are
+    small because the JVM only interprets generated methods above 8,000 bytes.
     """
     fields = sorted({r.field for r in rules.rules if r.field} | set(MEASURE_FIELDS + TEXT_FIELDS))
     facts = Facts(fields)
@@ -249,7 +247,14 @@ def validate(bronze: DataFrame, rules: RuleSet) -> DataFrame:
                            {f"_v{i}": J.field(F.col("_p"), f) for i, f in enumerate(fields)})
     values = [f"_v{i}" for i in range(len(fields))]
     step = J.evaluate_once(step, keep + ["_p"] + values,
-                           {f"_t{i}": J.json_type(F.col(f"_v{i}")) for i in range(len(fields))})
+                           {f"_s{i}": J.variant_type(F.col(f"_v{i}")) for i in range(len(fields))})
+    step = J.evaluate_once(step, keep + ["_p"] + values,
+                           {f"_t{i}": J.json_type_name(F.col(f"_s{i}")) for i in range(len(fields))})
+    typed = {}
+    for i in range(len(fields)):
+        typed[f"_n{i}"] = F.when(F.col(f"_t{i}") == "number", F.try_variant_get(f"_v{i}", "$", "double"))
+        typed[f"_x{i}"] = F.when(F.col(f"_t{i}") == "string", J.as_text(F.col(f"_v{i}")))
+    step = J.evaluate_once(step, keep + ["_p"] + [f"_t{i}" for i in range(len(fields))], typed)
     computed = typed_columns(rules, facts, F.col("event_type"))
     computed["violations"] = violations(rules, facts, F.col("event_type"), F.col("_p"),
                                         F.col("event_time_utc"))
