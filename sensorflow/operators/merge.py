@@ -9,6 +9,8 @@ and a backfill also clears partitions of its range that end up empty.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +35,17 @@ def upsert(target: DataFrame, updates: DataFrame, key: list[str] = CURATED_KEY)
     """Target after merging ``updates``: update values where keys match, else the target row.
 
     Keys compare exactly (text case and spaces included). Running it twice
-    with the same updates gives the same table.
+    with the same updates gives the same table. Both sides are read once, as
+    updates are often computed from the whole feed. Keys with a null match nothing.
     """
     cols = target.columns
-    kept = one_per_key(target, key).join(updates.select(*key).distinct(), key, "left_anti")
-    return kept.select(*cols).unionByName(one_per_key(updates, key).select(*cols))
+    both = updates.select(*cols, F.lit(0).alias("_stored")).union(target.select(*cols, F.lit(1)))
+    no_match = reduce(or_, [F.col(k).isNull() for k in key])
+    apart = both.withColumn("_side", F.when(no_match, F.col("_stored")))
+    # Updates sort before stored rows, so the smallest row of a key is an update if there is one.
+    others = ["_stored"] + [c for c in cols if c not in key]
+    best = apart.groupBy(*key, "_side").agg(F.min(F.struct(*others)).alias("_row"))
+    return best.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def changed_columns(target: DataFrame, updates: DataFrame, key: list[str] = CURATED_KEY,

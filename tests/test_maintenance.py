@@ -221,3 +221,12 @@ def test_release_silver_dead_letters_once(spark, odd_dir):
     assert not ({r.msg_id for r in outstanding.collect()} & want)
     assert MT.release_silver_dead_letters(spark, data_dir, root).count() == 0  # a second run releases nothing
     assert LY.read_layer(spark, root, "silver").count() == before_silver + len(want)
+
+
+def test_upsert_reads_updates_once(spark):
+    # Made-up keys; a null key matches nothing.
+    target = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v long")
+    updates = spark.range(1).select(F.explode(F.array(F.lit("b"), F.lit(None))).alias("k"), F.lit(1).cast("long").alias("v"))
+    merged = M.upsert(target, updates, ["k"])
+    assert sorted(map(tuple, merged.collect()), key=str) == [("a", 1), ("b", 1), (None, 1), (None, 3)]
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
