@@ -40,6 +40,16 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def read_in_small_parts(spark: SparkSession, parts_per_core: int = 16) -> None:
+    """Read large tables in many tasks per core, unless the session already says in how many.
+
+    Messages compress well: one part for each core would hold millions of them,
+    and the slowest task would last as long as the whole job.
+    """
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", parts_per_core * spark.sparkContext.defaultParallelism)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 

@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import tempfile
 
+from sensorflow.plans.chain import LayerChain
 from sensorflow.sources import feed as FD
 
 
@@ -101,3 +102,8 @@ def test_positive_run_minutes_stops_the_stream(spark, sf_small):
     assert 10 <= time.time() - started < 60
     assert not query.isActive
     assert LY.read_layer(spark, root, "bronze").count() == 1
+
+
+def test_large_scans_have_several_parts_per_core(spark, sf_small):
+    LayerChain(spark, sf_small)
+    assert int(spark.conf.get("spark.sql.files.minPartitionNum")) >= 2 * spark.sparkContext.defaultParallelism
