@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
-# Variant type names that are JSON numbers; integers and decimals both count.
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# Variant type names that are JSON numbers, besides decimals of any precision; integers count.
+_NUMBER_TYPES = ["BIGINT", "DOUBLE", "INT", "SMALLINT", "TINYINT", "FLOAT"]
 
 
 def _path(field: str) -> str:
@@ -26,14 +26,19 @@ def _path(field: str) -> str:
 
 
 def _sealed(text: Column) -> Column:
-    """The text parsed as the first element of an array that ends with a hash of the text."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    """The text parsed as the first element of an array that ends with an object holding a hash of the text."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]")))
 
 
-def _unseal(parsed: Column, text: Column) -> Column:
-    element = lambda i, kind: F.try_variant_get(parsed, f"$[{i}]", kind)
-    one = is_object(element(0, "variant")) & (element(1, "bigint") == F.xxhash64(text)) & element(2, "variant").isNull()
-    return F.when(F.try_validate_utf8(text).isNotNull() & one, element(0, "variant"))
+def _unseal(parsed: Column, elements: Column, text: Column) -> Column:
+    """``parsed`` if the text is one strict JSON object and nothing else; ``elements`` are its structs, with ``_seal``."""
+    one = (F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull()
+    intact = F.get(elements, F.lit(1)).getField("_seal") == F.xxhash64(text)
+    return F.when(one & intact & F.try_validate_utf8(text).isNotNull(), parsed)
+
+
+def _first(parsed: Column, kind: str) -> Column:
+    return F.get(parsed.try_cast(f"array<{kind}>"), F.lit(0))
 
 
 def strict_object(text: Column) -> Column:
@@ -45,13 +50,48 @@ def strict_object(text: Column) -> Column:
     directly after it and end the array. Invalid UTF-8 is rejected too. For whole
     tables, :func:`with_strict_object` parses each text only once.
     """
-    return _unseal(_sealed(text), text)
+    parsed = _sealed(text)
+    return _first(_unseal(parsed, parsed.try_cast("array<struct<_seal: bigint>>"), text), "variant")
 
 
 def with_strict_object(df: DataFrame, keep: list[str], text_col: str, out: str = "_v") -> DataFrame:
     """Select ``keep`` (with ``text_col`` among them) plus the text's :func:`strict_object`, parsed once per row."""
     parsed = evaluate_once(df, keep, {"_sealed": _sealed(F.col(text_col))})
-    return evaluate_once(parsed, keep, {out: _unseal(F.col("_sealed"), F.col(text_col))})
+    elements = F.col("_sealed").try_cast("array<struct<_seal: bigint>>")
+    return evaluate_once(parsed, keep, {out: _first(_unseal(F.col("_sealed"), elements, F.col(text_col)), "variant")})
+
+
+def with_members(df: DataFrame, keep: list[str], text_col: str, payload: dict[str, str],
+                 body: dict[str, str] | None = None, payload_keys: bool = False) -> DataFrame:
+    """Select ``keep`` (with ``text_col`` among them) plus the wanted fields of the text's :func:`strict_object`.
+
+    ``body`` and ``payload`` map names of fields to their types. ``_body`` has
+    those of the text's object. ``_payload`` has those of its ``payload`` where
+    that is an object (``_enveloped``), else of the text's object too. Each is a
+    struct that one pass over the object fills, and null where the text is no
+    strict object. ``_keys`` are all keys of the object that ``_payload`` is read from.
+    """
+    def struct(types: dict[str, str]) -> str:
+        return "struct<" + ", ".join(f"`{name.replace('`', '``')}`: {kind}" for name, kind in types.items()) + ">"
+
+    sealed, top = F.col("_sealed"), F.col("_body")
+    step = evaluate_once(df, keep, {"_sealed": _sealed(F.col(text_col))})
+    outer = struct((body or {}) | {"payload": struct(payload), "_seal": "bigint"})
+    step = evaluate_once(step, keep + ["_sealed"], {"_elements": sealed.try_cast(f"array<{outer}>")})
+    step = evaluate_once(step, keep + ["_elements"], {"_sealed": _unseal(sealed, F.col("_elements"), F.col(text_col))})
+    step = evaluate_once(step, keep + ["_sealed"], {"_body": F.when(sealed.isNotNull(), F.get("_elements", F.lit(0)))})
+    inner = top.getField("payload")
+    computed = {"_enveloped": inner.isNotNull(), "_payload": F.coalesce(inner, _first(sealed, struct(payload)))}
+    if payload_keys:
+        keys = "map<string, struct<>>"
+        computed["_keys"] = F.map_keys(F.when(inner.isNotNull(), _first(sealed, f"struct<payload: {keys}>").getField("payload"))
+                                       .otherwise(_first(sealed, keys)))
+    return evaluate_once(step, keep + ["_body"], computed)
+
+
+def member(struct: str, name: str) -> Column:
+    """A field of a struct column, whatever characters its name has."""
+    return F.col(struct).getField(name)
 
 
 def field(obj: Column, name: str) -> Column:
@@ -69,8 +109,8 @@ def variant_type(value: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
-    """True for a JSON object. Only objects convert to a map, which is cheaper than describing all their fields."""
-    return object_entries(value).isNotNull()
+    """True for a JSON object. Only objects convert to a struct, and one without fields copies nothing."""
+    return value.try_cast("struct<>").isNotNull()
 
 
 def is_string(value: Column) -> Column:
@@ -78,7 +118,11 @@ def is_string(value: Column) -> Column:
 
 
 def is_number(value: Column) -> Column:
-    return F.coalesce(variant_type(value).rlike(_NUMBER_TYPES), F.lit(False))
+    return F.coalesce(_is_number_type(variant_type(value)), F.lit(False))
+
+
+def _is_number_type(t: Column) -> Column:
+    return t.startswith("DECIMAL") | t.isin(_NUMBER_TYPES)
 
 
 def json_type(value: Column) -> Column:
@@ -89,18 +133,18 @@ def json_type(value: Column) -> Column:
 def json_type_name(t: Column) -> Column:
     """The JSON type name for a :func:`variant_type`."""
     return (F.when(t.isNull(), F.lit(None))
-            .when(t == "VOID", "null")
             .when(t == "STRING", "string")
+            .when(_is_number_type(t), "number")
+            .when(t == "VOID", "null")
             .when(t == "BOOLEAN", "boolean")
             .when(t.startswith("OBJECT"), "object")
             .when(t.startswith("ARRAY"), "array")
-            .when(t.rlike(_NUMBER_TYPES), "number")
             .otherwise(F.lower(t)))
 
 
 def as_text(value: Column) -> Column:
     """The value rendered as text (strings unquoted); null for absent or JSON null."""
-    return F.try_variant_get(value, "$", "string")
+    return value.try_cast("string")
 
 
 def as_string(value: Column) -> Column:
@@ -110,17 +154,17 @@ def as_string(value: Column) -> Column:
 
 def as_double(value: Column) -> Column:
     """The value as a double when it is a JSON number, else null (strings never count)."""
-    return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
+    return F.when(is_number(value), value.try_cast("double"))
 
 
 def object_keys(obj: Column) -> Column:
     """Top-level keys of a JSON object variant, as an array of strings."""
-    return F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))
+    return F.map_keys(obj.try_cast("map<string, struct<>>"))
 
 
 def object_entries(obj: Column) -> Column:
     """Top-level entries of a JSON object variant, as a map of key to variant."""
-    return F.try_variant_get(obj, "$", "map<string,variant>")
+    return obj.try_cast("map<string, variant>")
 
 
 def evaluate_once(df: DataFrame, keep: list[str], computed: dict[str, Column]) -> DataFrame:

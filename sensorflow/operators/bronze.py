@@ -100,29 +100,21 @@ def classify(feed: DataFrame, tenants: DataFrame, registry: DataFrame,
     arrived, so a device counts from its registration on.
     """
     keep = list(feed.columns)
-    step = J.with_strict_object(feed, keep, "body")
-    step = J.evaluate_once(step, keep + ["_v"], {"_env": J.field(F.col("_v"), "payload")})
-    enveloped = J.is_object(F.col("_env"))
-    step = J.evaluate_once(step, keep + ["_v"], {
-        "_is_env": enveloped,
-        "_p": F.when(enveloped, F.col("_env")).otherwise(F.col("_v")),
-    })
-    env, p = F.col("_v"), F.col("_p")
+    text = lambda *names: dict.fromkeys(names, "string")
+    step = J.with_members(feed, keep, "body", body=text("event_type", "site_id", "event_id", "source_id"),
+                          payload=text("device_id", "event_time_utc", "timestamp_utc"))
 
     def envelope_text(name: str) -> Column:
-        return F.when(F.col("_is_env"), J.as_text(J.field(env, name)))
+        return F.when(F.col("_enveloped"), J.member("_body", name))
 
-    stated_time = J.field(p, "event_time_utc")
-    time_value = F.when(J.present(stated_time), stated_time).otherwise(J.field(p, "timestamp_utc"))
     texts = J.evaluate_once(step, keep, {
-        "_corrupt": env.isNull(),
-        "_has_device": J.present(J.field(p, "device_id")),
-        "device_id": J.as_text(J.field(p, "device_id")),
+        "_corrupt": F.col("_body").isNull(),
+        "device_id": J.member("_payload", "device_id"),
         "_declared_type": envelope_text("event_type"),
         "_env_site": envelope_text("site_id"),
         "_env_event_id": envelope_text("event_id"),
         "_env_source": envelope_text("source_id"),
-        "_time_text": J.as_text(time_value),
+        "_time_text": F.coalesce(J.member("_payload", "event_time_utc"), J.member("_payload", "timestamp_utc")),
     })
     read = [c for c in texts.columns if c != "_time_text"]
     parsed = J.evaluate_once(texts, read, {"_time": parse_utc(F.col("_time_text"))})
@@ -145,7 +137,7 @@ def classify(feed: DataFrame, tenants: DataFrame, registry: DataFrame,
 
     reason = (F.when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), EMPTY_BODY)
               .when(F.col("_corrupt"), CORRUPT_JSON)
-              .when(~F.col("_has_device"), MISSING_DEVICE_ID)
+              .when(F.col("device_id").isNull(), MISSING_DEVICE_ID)
               .when(event_type.isNull(), UNKNOWN_DEVICE)
               .when(~allowed, EVENT_TYPE_NOT_ALLOWED))
 

@@ -25,6 +25,7 @@ Every row whose event time could not be read also fails, as ``event_time_invalid
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field as dc_field
 
 from pyspark.sql import Column, DataFrame
@@ -111,18 +112,6 @@ class RuleSet:
         return sorted({r.field for r in self.for_type(event_type) if r.field})
 
 
-def with_payload_object(df: DataFrame, text_col: str = "payload") -> DataFrame:
-    """Add ``_p``: the envelope's ``payload`` object when there is one, else the parsed body.
-
-    The text is parsed once per row; each step is evaluated once and reused.
-    """
-    keep = list(df.columns)
-    step = J.with_strict_object(df, keep, text_col)
-    step = J.evaluate_once(step, keep + ["_v"], {"_env": J.field(F.col("_v"), "payload")})
-    return J.evaluate_once(step, keep, {
-        "_p": F.when(J.is_object(F.col("_env")), F.col("_env")).otherwise(F.col("_v"))})
-
-
 class Facts:
     """Per-field columns computed once per row: the field's JSON type, and its value as a number or text."""
 
@@ -152,13 +141,13 @@ _TYPE_NAMES = {
 }
 
 
-def _failure(rule: Rule, facts: Facts, p: Column, declared: list[str]) -> Column | None:
+def _failure(rule: Rule, facts: Facts, keys: Column, declared: list[str]) -> Column | None:
     """Boolean column true when ``rule`` fails for the row."""
     check = rule.check
     if check == "optional":
         return None
     if check == "closed":
-        extra = F.array_except(J.object_keys(p),
+        extra = F.array_except(keys,
                                F.array(*[F.lit(f) for f in declared]).cast("array<string>"))
         return F.coalesce(F.size(extra) > 0, F.lit(False))
     name = rule.field
@@ -196,24 +185,32 @@ def _failure(rule: Rule, facts: Facts, p: Column, declared: list[str]) -> Column
     raise ValueError(f"unsupported validation check {check!r}")
 
 
-def violations(rules: RuleSet, facts: Facts, event_type: Column, p: Column,
+def violations(rules: RuleSet, facts: Facts, event_type: Column, keys: Column,
                event_time: Column) -> Column:
-    """Sorted, distinct names of every failed check, plus ``event_time_invalid``."""
+    """Sorted, distinct names of every failed check, plus ``event_time_invalid``.
+
+    Most rows pass. Only for a row that fails some check is the list put together,
+    because Spark interprets the sorting of arrays and all that they are made from.
+    """
     empty = F.array().cast("array<string>")
-    per_type = None
+    time_check = F.when(event_time.isNull(), F.lit(EVENT_TIME_INVALID))
+    failed_checks = {}
     for et in rules.event_types():
         declared = rules.declared_fields(et)
-        names = []
-        for rule in rules.for_type(et):
-            failed = _failure(rule, facts, p, declared)
-            if failed is not None:
-                names.append(F.when(F.coalesce(failed, F.lit(False)), F.lit(rule.rule_name)))
-        arr = F.array(*names) if names else empty
-        per_type = (F.when(event_type == et, arr) if per_type is None
-                    else per_type.when(event_type == et, arr))
-    base = per_type.otherwise(empty) if per_type is not None else empty
-    time_check = F.array(F.when(event_time.isNull(), F.lit(EVENT_TIME_INVALID)))
-    return F.array_sort(F.array_distinct(F.array_compact(F.concat(base, time_check))))
+        failures = [(rule, _failure(rule, facts, keys, declared)) for rule in rules.for_type(et)]
+        failed_checks[et] = [F.when(F.coalesce(failed, F.lit(False)), F.lit(rule.rule_name))
+                             for rule, failed in failures if failed is not None]
+
+    def by_type(of: Callable[[list[Column]], Column], otherwise: Column) -> Column:
+        out = None
+        for et, names in failed_checks.items():
+            if names:
+                out = F.when(event_type == et, of(names)) if out is None else out.when(event_type == et, of(names))
+        return otherwise if out is None else out.otherwise(otherwise)
+
+    first = F.coalesce(time_check, by_type(lambda names: F.coalesce(*names), F.lit(None).cast("string")))
+    every = F.concat(by_type(lambda names: F.array(*names), empty), F.array(time_check))
+    return F.when(first.isNotNull(), F.array_sort(F.array_distinct(F.array_compact(every)))).otherwise(empty)
 
 
 def typed_columns(rules: RuleSet, facts: Facts, event_type: Column) -> dict[str, Column]:
@@ -242,21 +239,20 @@ def validate(bronze: DataFrame, rules: RuleSet) -> DataFrame:
     fields = sorted({r.field for r in rules.rules if r.field} | set(MEASURE_FIELDS + TEXT_FIELDS))
     facts = Facts(fields)
     keep = list(bronze.columns)
-    step = with_payload_object(bronze)
-    step = J.evaluate_once(step, keep + ["_p"],
-                           {f"_v{i}": J.field(F.col("_p"), f) for i, f in enumerate(fields)})
-    values = [f"_v{i}" for i in range(len(fields))]
-    step = J.evaluate_once(step, keep + ["_p"] + values,
-                           {f"_s{i}": J.variant_type(F.col(f"_v{i}")) for i in range(len(fields))})
-    step = J.evaluate_once(step, keep + ["_p"] + values,
+    closed = any(r.check == "closed" for r in rules.rules)
+    step = J.with_members(bronze, keep, "payload", payload=dict.fromkeys(fields, "variant"), payload_keys=closed)
+    keys = ["_keys"] if closed else []
+    value = [J.member("_payload", f) for f in fields]
+    step = J.evaluate_once(step, keep + keys + ["_payload"], {f"_s{i}": J.variant_type(v) for i, v in enumerate(value)})
+    step = J.evaluate_once(step, keep + keys + ["_payload"],
                            {f"_t{i}": J.json_type_name(F.col(f"_s{i}")) for i in range(len(fields))})
     typed = {}
-    for i in range(len(fields)):
-        typed[f"_n{i}"] = F.when(F.col(f"_t{i}") == "number", F.try_variant_get(f"_v{i}", "$", "double"))
-        typed[f"_x{i}"] = F.when(F.col(f"_t{i}") == "string", J.as_text(F.col(f"_v{i}")))
-    step = J.evaluate_once(step, keep + ["_p"] + [f"_t{i}" for i in range(len(fields))], typed)
+    for i, v in enumerate(value):
+        typed[f"_n{i}"] = F.when(F.col(f"_t{i}") == "number", v.try_cast("double"))
+        typed[f"_x{i}"] = F.when(F.col(f"_t{i}") == "string", J.as_text(v))
+    step = J.evaluate_once(step, keep + keys + [f"_t{i}" for i in range(len(fields))], typed)
     computed = typed_columns(rules, facts, F.col("event_type"))
-    computed["violations"] = violations(rules, facts, F.col("event_type"), F.col("_p"),
+    computed["violations"] = violations(rules, facts, F.col("event_type"), F.col("_keys"),
                                         F.col("event_time_utc"))
     return J.evaluate_once(step, keep, computed)
 
