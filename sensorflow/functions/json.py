@@ -30,13 +30,17 @@ def _sealed(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]")))
 
 
-def _unseal(parsed: Column, elements: Column, text: Column) -> Column:
-    """``parsed`` if the text is one strict JSON object and nothing else; ``elements`` are its structs, with ``_seal``."""
+def _unseal(parsed: Column, elements: Column, seal: Column, text: Column) -> Column:
+    """``parsed`` if the text is one strict JSON object and nothing else; ``elements`` are the parsed objects, ``seal`` the last one's."""
     one = (F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull()
-    intact = F.get(elements, F.lit(1)).getField("_seal") == F.xxhash64(text)
+    intact = seal == F.xxhash64(text)
     return F.when(one & intact & F.try_validate_utf8(text).isNotNull(), parsed)
 
 
+def _seal(elements: Column) -> Column:
+    return F.get(elements, F.lit(1)).getField("_seal")
+
+
 def _first(parsed: Column, kind: str) -> Column:
     return F.get(parsed.try_cast(f"array<{kind}>"), F.lit(0))
 
@@ -51,14 +55,15 @@ def strict_object(text: Column) -> Column:
     tables, :func:`with_strict_object` parses each text only once.
     """
     parsed = _sealed(text)
-    return _first(_unseal(parsed, parsed.try_cast("array<struct<_seal: bigint>>"), text), "variant")
+    elements = parsed.try_cast("array<struct<_seal: bigint>>")
+    return _first(_unseal(parsed, elements, _seal(elements), text), "variant")
 
 
 def with_strict_object(df: DataFrame, keep: list[str], text_col: str, out: str = "_v") -> DataFrame:
     """Select ``keep`` (with ``text_col`` among them) plus the text's :func:`strict_object`, parsed once per row."""
     parsed = evaluate_once(df, keep, {"_sealed": _sealed(F.col(text_col))})
     elements = F.col("_sealed").try_cast("array<struct<_seal: bigint>>")
-    return evaluate_once(parsed, keep, {out: _first(_unseal(F.col("_sealed"), elements, F.col(text_col)), "variant")})
+    return evaluate_once(parsed, keep, {out: _first(_unseal(F.col("_sealed"), elements, _seal(elements), F.col(text_col)), "variant")})
 
 
 def with_members(df: DataFrame, keep: list[str], text_col: str, payload: dict[str, str],
@@ -78,7 +83,7 @@ def with_members(df: DataFrame, keep: list[str], text_col: str, payload: dict[st
     step = evaluate_once(df, keep, {"_sealed": _sealed(F.col(text_col))})
     outer = struct((body or {}) | {"payload": struct(payload), "_seal": "bigint"})
     step = evaluate_once(step, keep + ["_sealed"], {"_elements": sealed.try_cast(f"array<{outer}>")})
-    step = evaluate_once(step, keep + ["_elements"], {"_sealed": _unseal(sealed, F.col("_elements"), F.col(text_col))})
+    step = evaluate_once(step, keep + ["_elements"], {"_sealed": _unseal(sealed, F.col("_elements"), _seal(F.col("_elements")), F.col(text_col))})
     step = evaluate_once(step, keep + ["_sealed"], {"_body": F.when(sealed.isNotNull(), F.get("_elements", F.lit(0)))})
     inner = top.getField("payload")
     computed = {"_enveloped": inner.isNotNull(), "_payload": F.coalesce(inner, _first(sealed, struct(payload)))}
@@ -89,6 +94,21 @@ def with_members(df: DataFrame, keep: list[str], text_col: str, payload: dict[st
     return evaluate_once(step, keep + ["_body"], computed)
 
 
+def with_entries(df: DataFrame, keep: list[str], text_col: str) -> DataFrame:
+    """Select ``keep`` (with ``text_col`` among them) plus ``_entries``, a map of key to VARIANT.
+
+    It has the entries of the ``payload`` of the text's :func:`strict_object`
+    where that is an object, else those of the text's object itself. It is null
+    where the text is no strict object.
+    """
+    entries, text = "map<string, variant>", F.col(text_col)
+    step = evaluate_once(df, keep, {"_sealed": _sealed(text)})
+    step = evaluate_once(step, keep, {"_elements": F.col("_sealed").try_cast(f"array<{entries}>")})
+    seal = F.get("_elements", F.lit(1)).getItem("_seal").try_cast("bigint")
+    step = evaluate_once(step, keep, {"_top": _unseal(F.get("_elements", F.lit(0)), F.col("_elements"), seal, text)})
+    return evaluate_once(step, keep, {"_entries": F.coalesce(F.col("_top").getItem("payload").try_cast(entries), F.col("_top"))})
+
+
 def member(struct: str, name: str) -> Column:
     """A field of a struct column, whatever characters its name has."""
     return F.col(struct).getField(name)

@@ -14,13 +14,9 @@ def parse_utc(text: Column) -> Column:
 
     The shape is checked exactly (no ISO ``T``/``Z``, no bare times, no
     fractions) and impossible dates such as February 30 give null. The result
-    does not depend on the session time zone. ``text`` is used several times;
-    pass a column that is already computed.
+    does not depend on the session time zone.
     """
-    parts = [F.substring(text, start, 4 if start == 1 else 2).try_cast("int") for start in (1, 6, 9, 12, 15, 18)]
-    y, mo, d, h, mi, s = parts
-    valid = text.rlike(_STRICT) & (s < 60)
-    return F.when(valid, F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))
+    return F.when(text.rlike(_STRICT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def is_valid_utc_text(text: Column) -> Column:
