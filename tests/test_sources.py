@@ -107,3 +107,18 @@ def test_positive_run_minutes_stops_the_stream(spark, sf_small):
 def test_large_scans_have_several_parts_per_core(spark, sf_small):
     LayerChain(spark, sf_small)
     assert int(spark.conf.get("spark.sql.files.minPartitionNum")) >= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_batch_is_judged_in_one_pass(spark, sf_small, monkeypatch):
+    from sensorflow.plans.chain import LayerChain
+    from sensorflow.session import new_run_dir
+    from sensorflow.sources import layers as LY
+    from sensorflow.streaming import ingest
+
+    chain, root, judged, validate = LayerChain(spark, sf_small), new_run_dir(spark, "batch"), [], ingest.S.validate
+    monkeypatch.setattr(ingest.S, "validate", lambda rows, rules: judged.append(rows.columns) or validate(rows, rules))
+    feed = chain.feed.where("tenant_id = 'coldchain_north' and arrival_time < '2026-03-05'")
+    ingest.process_batch(feed, ingest.IngestContext(chain.tenants, chain.registry, chain.rules, root), "b")
+    assert len(judged) == 1 and "reason_code" in judged[0]  # the pass that decides on Bronze, too
+    ids = {layer: sorted(r.msg_id for r in LY.read_layer(spark, root, layer).select("msg_id").collect()) for layer in ("bronze", "silver", "silver_dlq")}
+    assert ids["silver"] and sorted(ids["silver"] + ids["silver_dlq"]) == ids["bronze"]
