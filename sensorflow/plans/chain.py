@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import bronze as B
 from sensorflow.operators import gold as G
 from sensorflow.operators import silver as S
-from sensorflow.session import ensure_checkpoint_dir, pin_utc, read_in_small_parts
+from sensorflow.session import ensure_checkpoint_dir, pin_utc, read_in_small_parts, write_small_tables_in_parallel
 from sensorflow.sources.tables import Tables, spread
 
 
@@ -37,6 +37,7 @@ class LayerChain:
                  rules: S.RuleSet | None = None, env: str | None = None):
         pin_utc(spark)
         read_in_small_parts(spark)
+        write_small_tables_in_parallel(spark)
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self._feed = feed

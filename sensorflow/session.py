@@ -50,6 +50,16 @@ def read_in_small_parts(spark: SparkSession, parts_per_core: int = 16) -> None:
         spark.conf.set("spark.sql.files.minPartitionNum", parts_per_core * spark.sparkContext.defaultParallelism)
 
 
+def write_small_tables_in_parallel(spark: SparkSession) -> None:
+    """Let small shuffles feed a task for each core, unless the session already says how large a task's part is.
+
+    A layer's rows go to a file for each partition of the table, and it takes
+    much longer to create a small file than to fill it.
+    """
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize", None) is None:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 

@@ -122,3 +122,19 @@ def test_a_batch_is_judged_in_one_pass(spark, sf_small, monkeypatch):
     assert len(judged) == 1 and "reason_code" in judged[0]  # the pass that decides on Bronze, too
     ids = {layer: sorted(r.msg_id for r in LY.read_layer(spark, root, layer).select("msg_id").collect()) for layer in ("bronze", "silver", "silver_dlq")}
     assert ids["silver"] and sorted(ids["silver"] + ids["silver_dlq"]) == ids["bronze"]
+
+
+def test_small_partitions_are_written_by_several_tasks(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from sensorflow.plans.chain import LayerChain
+    from sensorflow.session import new_run_dir
+    from sensorflow.sources.layers import write_partitions
+
+    LayerChain(spark, sf_small)  # sets up the session
+    path = new_run_dir(spark, "small")
+    # Made-up rows: long enough for the shuffle to have parts of some size, far below a megabyte.
+    rows = spark.range(4000).select(F.sha2(F.col("id").cast("string"), 512).alias("text"), (F.col("id") % 40).alias("part"))
+    write_partitions(rows, path, ["part"])
+    files = spark.read.parquet(path).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task"), "part").distinct()
+    assert files.select("task").distinct().count() > 1 and files.count() == 40
