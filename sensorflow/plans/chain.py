@@ -16,7 +16,7 @@ from sensorflow.operators import bronze as B
 from sensorflow.operators import gold as G
 from sensorflow.operators import silver as S
 from sensorflow.session import ensure_checkpoint_dir, pin_utc, read_in_small_parts, write_small_tables_in_parallel
-from sensorflow.sources.tables import Tables, spread
+from sensorflow.sources.tables import Tables, deal_out
 
 
 def allowed_event_types(tenants: DataFrame) -> list[str]:
@@ -52,7 +52,7 @@ class LayerChain:
         feed = self.tables.telemetry_messages
         if self.env is not None:
             feed = feed.join(F.broadcast(self.tenants.select("tenant_id")), "tenant_id", "left_semi")
-        return self._memo("feed", lambda: spread(feed))
+        return self._memo("feed", lambda: deal_out(feed, "msg_id"))
 
     @property
     def tenants(self) -> DataFrame:

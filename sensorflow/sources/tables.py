@@ -88,9 +88,22 @@ def spread(df: DataFrame) -> DataFrame:
     A large file written as one row group is read by one task, which would
     leave every narrow step (JSON parsing, validation) on one core. At scale
     the feed is many files and this is a no-op; otherwise a round-robin
-    repartition evens the rows out without any key skew.
+    repartition evens the rows out without any key skew. Where single files can
+    be large, :func:`deal_out` is the better choice.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def deal_out(scan: DataFrame, row_id: str) -> DataFrame:
+    """The rows of a scan, dealt out by their ids over as many tasks as the scan has parts.
+
+    Spark cuts large files into parts by size, but a single task reads a whole
+    row group. Most parts are then empty and a few hold a million messages each,
+    and whatever is computed row by row lasts as long as the fullest part takes.
+    Moving the raw rows once costs far less than parsing them.
+    """
+    parts = max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions())
+    return scan.repartition(parts, row_id)

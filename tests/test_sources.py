@@ -138,3 +138,19 @@ def test_small_partitions_are_written_by_several_tasks(spark, sf_small):
     write_partitions(rows, path, ["part"])
     files = spark.read.parquet(path).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task"), "part").distinct()
     assert files.select("task").distinct().count() > 1 and files.count() == 40
+
+
+def test_messages_of_one_large_row_group_reach_all_tasks(spark):
+    """Spark plans many parts for a large file, but one of them gets all rows of a row group."""
+    folder = tempfile.mkdtemp(prefix="feed-")
+    rows = spark.range(20_000).selectExpr("id as msg_id", "'t1' as tenant_id", "uuid() as body")
+    rows.coalesce(1).write.parquet(f"{folder}/telemetry_messages.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        scan = LayerChain(spark, folder).tables.telemetry_messages
+        parts = scan.rdd.getNumPartitions()
+        sizes = [len(p) for p in LayerChain(spark, folder).feed.select("msg_id").rdd.glom().collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert parts >= 2 * spark.sparkContext.defaultParallelism and sum(sizes) == 20_000
+    assert max(sizes) < 2 * 20_000 / parts
