@@ -81,12 +81,18 @@ def with_members(df: DataFrame, keep: list[str], text_col: str, payload: dict[st
 
     sealed, top = F.col("_sealed"), F.col("_body")
     step = evaluate_once(df, keep, {"_sealed": _sealed(F.col(text_col))})
-    outer = struct((body or {}) | {"payload": struct(payload), "_seal": "bigint"})
+    body = body or {}
+    # Most texts are no envelope. Their payload is then read in the same pass, unless two fields would share a name.
+    names = [name.lower() for name in [*body, *payload, "payload", "_seal"]]
+    together = len(set(names)) == len(names)
+    outer = struct(body | (payload if together else {}) | {"payload": struct(payload), "_seal": "bigint"})
     step = evaluate_once(step, keep + ["_sealed"], {"_elements": sealed.try_cast(f"array<{outer}>")})
     step = evaluate_once(step, keep + ["_elements"], {"_sealed": _unseal(sealed, F.col("_elements"), _seal(F.col("_elements")), F.col(text_col))})
     step = evaluate_once(step, keep + ["_sealed"], {"_body": F.when(sealed.isNotNull(), F.get("_elements", F.lit(0)))})
     inner = top.getField("payload")
-    computed = {"_enveloped": inner.isNotNull(), "_payload": F.coalesce(inner, _first(sealed, struct(payload)))}
+    bare = (F.when(top.isNotNull(), F.struct(*[top.getField(name).alias(name) for name in payload])) if together
+            else _first(sealed, struct(payload)))
+    computed = {"_enveloped": inner.isNotNull(), "_payload": F.coalesce(inner, bare)}
     if payload_keys:
         keys = "map<string, struct<>>"
         computed["_keys"] = F.map_keys(F.when(inner.isNotNull(), _first(sealed, f"struct<payload: {keys}>").getField("payload"))
